@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearpanel.operators import analytics, clean, pages, series
+from yearpanel.operators import analytics, approx, audits, clean, pages, reports, series, storage
 from yearpanel.sources import tables
 
 
@@ -201,3 +201,135 @@ def trade_balance_history(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, base: str) -> DataFrame:
     return analytics.stale_series(_stored(spark, base))
+
+
+# ---- reports over cleaned observations -------------------------------------------
+
+def _economies(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_table(spark, base, "economies")
+
+
+def _catalog(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_table(spark, base, "indicator_catalog")
+
+
+def continent_decade_averages(spark: SparkSession, base: str) -> DataFrame:
+    return reports.continent_decade_averages(clean_batch(spark, base))
+
+
+def region_latest_averages(spark: SparkSession, base: str) -> DataFrame:
+    return reports.region_latest_averages(latest_values(spark, base), _economies(spark, base))
+
+
+def income_group_medians(spark: SparkSession, base: str) -> DataFrame:
+    return reports.income_group_medians(latest_values(spark, base), _economies(spark, base))
+
+
+def indicator_wide_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return reports.indicator_wide_matrix(clean_batch(spark, base))
+
+
+def latest_snapshot_wide(spark: SparkSession, base: str) -> DataFrame:
+    return reports.latest_snapshot_wide(latest_values(spark, base))
+
+
+def gdp_share_by_continent(spark: SparkSession, base: str) -> DataFrame:
+    return reports.gdp_share_by_continent(latest_values(spark, base))
+
+
+def population_weighted_growth(spark: SparkSession, base: str) -> DataFrame:
+    return reports.population_weighted_growth(clean_batch(spark, base))
+
+
+def growth_rank_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return reports.growth_rank_by_year(clean_batch(spark, base))
+
+
+def per_capita_consistency(spark: SparkSession, base: str) -> DataFrame:
+    return reports.per_capita_consistency(clean_batch(spark, base))
+
+
+def value_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return reports.value_outliers(clean_batch(spark, base))
+
+
+def yoy_extremes(spark: SparkSession, base: str) -> DataFrame:
+    return reports.yoy_extremes(yoy_change(spark, base))
+
+
+def indicator_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return reports.indicator_catalog_coverage(clean_batch(spark, base), _catalog(spark, base))
+
+
+# ---- approximate summaries ---------------------------------------------------------
+
+def approx_distinct_indicators(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_indicators(_records(spark, base))
+
+
+def approx_growth_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_growth_quantiles(clean_batch(spark, base))
+
+
+def approx_heavy_economies(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_heavy_economies(_records(spark, base))
+
+
+# ---- run counts, coverage and drift --------------------------------------------------
+
+def run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return audits.run_metrics(_responses(spark, base), clean_batch(spark, base))
+
+
+def empty_guard(spark: SparkSession, base: str) -> DataFrame:
+    return audits.empty_guard(_records(spark, base))
+
+
+def append_batches(spark: SparkSession, base: str) -> DataFrame:
+    return audits.append_batches(_stored(spark, base), record_flatten(spark, base))
+
+
+def value_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return audits.value_revisions(_records(spark, base))
+
+
+def name_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    return audits.name_drift_report(_records(spark, base), _stored(spark, base))
+
+
+def missing_series_report(spark: SparkSession, base: str) -> DataFrame:
+    return audits.missing_series_report(_responses(spark, base), clean_batch(spark, base))
+
+
+def unfetched_requests(spark: SparkSession, base: str) -> DataFrame:
+    return audits.unfetched_requests(_economies(spark, base), _catalog(spark, base), _responses(spark, base))
+
+
+def request_grid(spark: SparkSession, base: str) -> DataFrame:
+    return audits.request_grid(_economies(spark, base), _catalog(spark, base))
+
+
+def latest_drift(spark: SparkSession, base: str) -> DataFrame:
+    return audits.latest_drift(_stored(spark, base), tables.read_table(spark, base, "stored_latest"))
+
+
+def yoy_drift(spark: SparkSession, base: str) -> DataFrame:
+    return audits.yoy_drift(_stored(spark, base), tables.read_table(spark, base, "stored_yoy"))
+
+
+def summary_drift(spark: SparkSession, base: str) -> DataFrame:
+    return audits.summary_drift(_stored(spark, base), tables.read_table(spark, base, "stored_summary"))
+
+
+def stored_vs_fresh_diff(spark: SparkSession, base: str) -> DataFrame:
+    return audits.stored_vs_fresh_diff(_stored(spark, base), clean_batch(spark, base))
+
+
+# ---- storage -------------------------------------------------------------------------
+
+def storage_cast(spark: SparkSession, base: str) -> DataFrame:
+    return storage.storage_cast(clean_batch(spark, base))
+
+
+def constraint_check(spark: SparkSession, base: str) -> DataFrame:
+    return storage.constraint_check(clean_batch(spark, base))
