@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearpanel.operators import analytics, approx, audits, clean, pages, reports, series, storage
+from yearpanel.plans import backfill, etl
+from yearpanel.plans.store import TableStore, attach_panel
+from yearpanel.plans.store import create_tables as ensure_tables
+from yearpanel.session import new_work_dir
 from yearpanel.sources import tables
 
 
@@ -333,3 +337,87 @@ def storage_cast(spark: SparkSession, base: str) -> DataFrame:
 
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
     return storage.constraint_check(clean_batch(spark, base))
+
+
+# ---- loads into a versioned store ------------------------------------------------------
+# Each job below starts a store under the session's checkpoint folder whose
+# stored tables are the ones under ``base`` (attached, not copied), runs its
+# load there and returns what readers of the store see afterwards.
+
+def _store(spark: SparkSession, base: str, label: str) -> tuple[TableStore, str]:
+    work = new_work_dir(spark, label)
+    return attach_panel(spark, f"{work}/store", base), f"{work}/run"
+
+
+def create_tables(spark: SparkSession, base: str) -> DataFrame:
+    store, _ = _store(spark, base, "create-tables")
+    return ensure_tables(store)
+
+
+def _extracted(spark: SparkSession, base: str, label: str):
+    store, work = _store(spark, base, label)
+    run = etl.EtlRun(spark, store, work)
+    rows, _ = run.extract(_responses(spark, base))
+    return store, run, rows
+
+
+def upsert_observations(spark: SparkSession, base: str) -> DataFrame:
+    store, run, rows = _extracted(spark, base, "upsert-facts")
+    run.facts_unit(rows)
+    return store.read("stored_indicators")
+
+
+def surrogate_id(spark: SparkSession, base: str) -> DataFrame:
+    return upsert_observations(spark, base).select("country_code", "indicator_code", "year", "id")
+
+
+def upsert_latest(spark: SparkSession, base: str) -> DataFrame:
+    store, run, rows = _extracted(spark, base, "upsert-latest")
+    run.latest_yoy_unit(rows)
+    return store.read("stored_latest")
+
+
+def upsert_yoy(spark: SparkSession, base: str) -> DataFrame:
+    store, run, rows = _extracted(spark, base, "upsert-yoy")
+    run.latest_yoy_unit(rows)
+    return store.read("stored_yoy")
+
+
+def audit_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    store, run, rows = _extracted(spark, base, "audit-ts")
+    before = store.read("stored_latest")
+    run.latest_yoy_unit(rows)
+    return etl.audit_timestamps(before, store.read("stored_latest"))
+
+
+def upsert_summary(spark: SparkSession, base: str) -> DataFrame:
+    store, work = _store(spark, base, "upsert-summary")
+    etl.EtlRun(spark, store, work).summary_unit()
+    return store.read("stored_summary")
+
+
+def staged_load(spark: SparkSession, base: str) -> DataFrame:
+    store, work = _store(spark, base, "staged-load")
+    return etl.staged_facts(spark, store, work, _responses(spark, base))
+
+
+def etl_run(spark: SparkSession, base: str) -> DataFrame:
+    store, work = _store(spark, base, "etl-run")
+    return etl.EtlRun(spark, store, work).run(_responses(spark, base))
+
+
+def etl_rerun_after_failure(spark: SparkSession, base: str) -> DataFrame:
+    """A load stopped after its first unit, then run again with the same run time."""
+    store, work = _store(spark, base, "etl-rerun")
+    ts = etl.now_utc()
+    try:
+        etl.EtlRun(spark, store, f"{work}-1", ts).run(_responses(spark, base), stop_after="facts")
+    except etl.UnitFailed:
+        pass
+    etl.EtlRun(spark, store, f"{work}-2", ts).run(_responses(spark, base))
+    return store.read("stored_indicators")
+
+
+def run_by_run_backfill(spark: SparkSession, base: str) -> DataFrame:
+    records = pages.records_for_first_arrival(_responses(spark, base))
+    return backfill.backfill_latest(records, tables.read_table(spark, base, "stored_latest"))
