@@ -16,6 +16,7 @@ from yearpanel.plans.store import TableStore, attach_panel
 from yearpanel.plans.store import create_tables as ensure_tables
 from yearpanel.session import new_work_dir
 from yearpanel.sources import tables
+from yearpanel.streaming import landing
 
 
 # ---- landed pages -----------------------------------------------------------
@@ -421,3 +422,50 @@ def etl_rerun_after_failure(spark: SparkSession, base: str) -> DataFrame:
 def run_by_run_backfill(spark: SparkSession, base: str) -> DataFrame:
     records = pages.records_for_first_arrival(_responses(spark, base))
     return backfill.backfill_latest(records, tables.read_table(spark, base, "stored_latest"))
+
+
+# ---- streams over the landing folder -------------------------------------------------------
+# The folder ``base`` is read as the landing zone; only its api_responses file
+# is picked up. Each job runs its stream until every landed file is processed.
+
+LANDED_FILE = "api_responses.parquet"
+
+
+def _stream(spark: SparkSession, base: str) -> DataFrame:
+    return landing.landed_stream(spark, base, LANDED_FILE)
+
+
+def stream_flatten_landing(spark: SparkSession, base: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-records")
+    out = f"{work}/records"
+    landing._run(landing.flatten_landing(_stream(spark, base), out, f"{work}/checkpoint"))
+    return spark.read.parquet(out).select(*landing.RECORD_COLUMNS)
+
+
+def _stream_store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+    work = new_work_dir(spark, label)
+    store = TableStore(spark, f"{work}/store", landing.run_metrics_tables(spark))
+    return store, work
+
+
+def stream_latest_values(spark: SparkSession, base: str) -> DataFrame:
+    store, work = _stream_store(spark, "stream-latest")
+    landing.ensure_stream_tables(store, ["stream_latest"])
+    landing.run_to_end(landing.latest_values_stream(_stream(spark, base)),
+                       landing.latest_values_sink(store, "stream_latest", "latest"), f"{work}/checkpoint")
+    return store.read("stream_latest")
+
+
+def stream_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    store, work = _stream_store(spark, "stream-runs")
+    landing.ensure_stream_tables(store, ["stream_requests", "stream_runs"])
+    landing.run_to_end(landing.request_counts_stream(_stream(spark, base)),
+                       landing.run_metrics_sink(store, "runs"), f"{work}/checkpoint")
+    return store.read("stream_runs")
+
+
+def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    store, work = _store(spark, base, "refresh")
+    landing.run_to_end(landing.winning_records_stream(_stream(spark, base)),
+                       landing.refresh_sink(store, "refresh"), f"{work}-checkpoint")
+    return store.read("stored_indicators")
