@@ -40,15 +40,15 @@ def extract_counts(records: DataFrame) -> DataFrame:
 
 
 def failed_request_count(classified: DataFrame) -> DataFrame:
-    return classified.where(pages.is_failed()).agg(
-        F.count_distinct("run_id", "request_no").alias("failed_requests"))
+    return classified.agg(F.count_distinct(
+        F.when(pages.is_failed(), F.struct("run_id", "request_no"))).alias("failed_requests"))
 
 
 def run_metrics(responses: DataFrame, clean: DataFrame) -> DataFrame:
     """One row: rows extracted, duplicates removed, rows kept and failed requests."""
     records = pages.records_for_first_arrival(responses)
     kept = clean.agg(F.count("*").alias("rows_kept"))
-    failed = failed_request_count(pages.classify_pages(responses))
+    failed = failed_request_count(pages.classify_pages(pages.spread_pages(responses)))
     return extract_counts(records).crossJoin(kept).crossJoin(failed)
 
 
@@ -105,7 +105,7 @@ def name_drift_report(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def missing_series_report(responses: DataFrame, clean: DataFrame) -> DataFrame:
     """Requested series with no cleaned observation, with request and failure counts."""
-    c = pages.classify_pages(responses).select("country_code", "indicator_code", "run_id", "request_no",
+    c = pages.classify_pages(pages.spread_pages(responses)).select("country_code", "indicator_code", "run_id", "request_no",
                                                "response_id", "outcome")
     asked = c.groupBy(*K).agg(
         F.count_distinct("run_id", "request_no").alias("requests"),

@@ -19,12 +19,34 @@ PAGE_COLUMNS = ("response_id", "run_id", "request_no", "country_code", "indicato
                 "body", "error")
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def landed_pages(responses: DataFrame) -> DataFrame:
     """One row per response_id: pages that landed twice are identical copies.
 
-    Shuffles on response_id, which is unique per page, so there is no skew.
+    The pages are hash-partitioned on response_id (unique per page, so no
+    skew) into the configured number of shuffle partitions; the deduplication
+    then runs without a second exchange, and the parse that follows is spread
+    over that many tasks.
+    """
+    return responses.repartition(_shuffle_partitions(responses), "response_id").dropDuplicates(["response_id"])
+
+
+def spread_pages(responses: DataFrame) -> DataFrame:
+    """Give the JSON parse at least one task per core.
+
+    A landing table read as fewer splits than cores (a few large row groups)
+    would parse on a few threads; such a scan is spread round-robin first. A
+    large table already yields many more splits than cores and is left as it is.
     """
-    return responses.dropDuplicates(["response_id"])
+    if responses.isStreaming:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -37,8 +59,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     two or more elements), 'empty' (element 1 null, empty or not an array),
     else 'ok'. ``announced`` is the ``pages`` field of element 0 when readable.
     """
-    doc = F.try_parse_json("body")
-    parsed = pages.withColumn("_doc", doc)
+    parsed = pages.withColumn("_doc", F.try_parse_json("body"))
     arr = F.try_variant_get("_doc", "$", "array<variant>")
     el1 = F.try_variant_get("_doc", "$[1]", "array<variant>")
     status = F.col("http_status")
@@ -77,10 +98,12 @@ def flatten_records(classified: DataFrame) -> DataFrame:
     ``country.id``, which is kept as ``payload_country_id``. ``year`` is the
     record's date cast with ANSI rules, so a non-integer date fails the job.
     """
-    exploded = classified.where(F.col("outcome") == "ok").select(
+    # items is null except on good pages; an outer explode followed by a null
+    # filter keeps the generator from inferring filters on the parsed body
+    exploded = classified.select(
         "response_id", "run_id", "request_no", "page", "country_code", "fetched_at",
-        F.posexplode("items").alias("pos0", "item"),
-    )
+        F.posexplode_outer("items").alias("pos0", "item"),
+    ).where(F.col("item").isNotNull())
     item = F.col("item")
     return exploded.select(
         "response_id", "run_id", "request_no", "page",
@@ -108,13 +131,13 @@ def records_for_first_arrival(responses: DataFrame) -> DataFrame:
     any first-arrival (or last-arrival) pick is unaffected by them; skipping
     the dedup saves a shuffle of the raw bodies.
     """
-    return flatten_records(classify_pages(responses))
+    return flatten_records(classify_pages(spread_pages(responses)))
 
 
 def envelope_unwrap(responses: DataFrame) -> DataFrame:
     """Raw payload fields of every record of every distinct good page, uncast."""
-    c = classify_pages(landed_pages(responses)).where(F.col("outcome") == "ok")
-    ex = c.select("response_id", F.posexplode("items").alias("pos0", "item"))
+    c = classify_pages(landed_pages(responses))
+    ex = c.select("response_id", F.posexplode_outer("items").alias("pos0", "item")).where(F.col("item").isNotNull())
     item = F.col("item")
     return ex.select(
         "response_id",
@@ -138,7 +161,11 @@ def ingest_responses(responses: DataFrame) -> DataFrame:
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
-    """Failed pages with their page columns, outcome and error text."""
+    """Failed pages with their page columns, outcome and error text.
+
+    A report over the rare failed pages; its filter re-parses bodies in the
+    predicate, which is acceptable here and avoided on the record paths.
+    """
     c = classify_pages(landed_pages(responses))
     return c.where(is_failed()).select(*PAGE_COLUMNS, "outcome")
 

@@ -129,7 +129,7 @@ def check_summary(summary: DataFrame) -> None:
 
 def landed_rows(responses: DataFrame) -> DataFrame:
     """Records of every page plus one stub row (null ``pos``) per page without records."""
-    c = pages.classify_pages(responses)
+    c = pages.classify_pages(pages.spread_pages(responses))
     ex = c.select("response_id", "run_id", "request_no", "page", "country_code", "fetched_at", "outcome",
                   F.posexplode_outer("items").alias("pos0", "item"))
     item = F.col("item")
