@@ -41,6 +41,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas.TABLES if table_schemas is None else table_schemas)
+        self._log_rows: list | None = None
 
     # -- commit log -------------------------------------------------------------------
 
@@ -56,18 +57,32 @@ class TableStore:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
+    def _rows(self) -> list:
+        """The commit log, read once and then kept in step by ``publish``.
+
+        The log holds one small row per published table version, so it is
+        read to the driver; this store is its only writer.
+        """
+        if self._log_rows is None:
+            self._log_rows = self.commits().select("commit_no", "table_name", "path", "note").collect()
+        return self._log_rows
+
+    def refresh(self) -> None:
+        self._log_rows = None
+
     def current(self) -> dict[str, str]:
-        """Table name to published path; the log has one row per published table version."""
-        rows = (self.commits().groupBy("table_name")
-                .agg(F.max_by("path", "commit_no").alias("path")).collect())
-        return {r["table_name"]: r["path"] for r in rows}
+        """Table name to the path of its newest published version."""
+        best: dict[str, tuple[int, str]] = {}
+        for r in self._rows():
+            if r["table_name"] not in best or r["commit_no"] > best[r["table_name"]][0]:
+                best[r["table_name"]] = (r["commit_no"], r["path"])
+        return {k: v[1] for k, v in best.items()}
 
     def notes(self) -> list[str]:
-        return [r["note"] for r in self.commits().select("note").distinct().collect() if r["note"]]
+        return sorted({r["note"] for r in self._rows() if r["note"]})
 
     def last_commit_no(self) -> int:
-        r = self.commits().agg(F.max("commit_no")).first()[0]
-        return int(r) if r is not None else 0
+        return max((r["commit_no"] for r in self._rows()), default=0)
 
     def publish(self, paths: dict[str, str], note: str = "") -> int:
         """Make the given versions current, all in one commit."""
@@ -76,6 +91,8 @@ class TableStore:
         rows = [(no, name, path, now, note) for name, path in sorted(paths.items())]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
+        self._rows().extend(self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+                            .select("commit_no", "table_name", "path", "note").collect())
         return no
 
     # -- tables -----------------------------------------------------------------------
