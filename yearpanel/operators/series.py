@@ -123,3 +123,24 @@ def growth_forecast(clean: DataFrame, min_years: int = 2) -> DataFrame:
     return out.select(*K, "n", "last_year", "last_value", slope.alias("slope"),
                       (F.col("last_year") + 1).alias("forecast_year"),
                       (F.col("last_value") + slope).alias("forecast"))
+
+
+def forecast_backtest(clean: DataFrame, min_years: int = 3) -> DataFrame:
+    """Held-out accuracy of ``growth_forecast`` per indicator.
+
+    Each series' newest year is held out; the model is fitted on the years
+    before it and its forecast for the held-out year is compared with the
+    actual value and with the naive forecast (the last training value).
+    """
+    w = Window.partitionBy(*K)
+    rows = clean.select(*K, "year", "value").withColumn("_last", F.max("year").over(w)) \
+        .withColumn("_n", F.count("*").over(w)).where(F.col("_n") >= min_years)
+    train = rows.where(F.col("year") < F.col("_last")).drop("_last", "_n")
+    test = rows.where(F.col("year") == F.col("_last")).select(*K, F.col("year").alias("actual_year"),
+                                                               F.col("value").alias("actual"))
+    fit = growth_forecast(train).join(test, K)
+    model = F.col("last_value") + F.col("slope") * (F.col("actual_year") - F.col("last_year"))
+    err_m, err_n = F.abs(model - F.col("actual")), F.abs(F.col("last_value") - F.col("actual"))
+    return fit.groupBy("indicator_code").agg(
+        F.count("*").alias("series"), F.avg(err_m).alias("mae_model"), F.avg(err_n).alias("mae_naive"),
+        F.avg((err_m < err_n).cast("double")).alias("model_better_share"))

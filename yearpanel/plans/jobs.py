@@ -37,6 +37,10 @@ def ingest_responses(spark: SparkSession, base: str) -> DataFrame:
     return pages.ingest_responses(_responses(spark, base))
 
 
+def quarantined_pages(spark: SparkSession, base: str) -> DataFrame:
+    return pages.quarantine(_responses(spark, base))
+
+
 def fetch_failures(spark: SparkSession, base: str) -> DataFrame:
     return pages.fetch_failures(_responses(spark, base))
 
@@ -134,6 +138,10 @@ def growth_forecast(spark: SparkSession, base: str) -> DataFrame:
     return series.growth_forecast(clean_batch(spark, base))
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return series.forecast_backtest(clean_batch(spark, base))
+
+
 # ---- stored fact table ------------------------------------------------------------
 
 def _stored(spark: SparkSession, base: str) -> DataFrame:
