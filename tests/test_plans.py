@@ -40,6 +40,8 @@ def test_page_dedup_needs_one_exchange(spark):
     assert p.count("Exchange") == 1 and "hashpartitioning(response_id" in p
 
 
-def test_top_k_broadcasts_only_the_per_indicator_maxima(spark):
-    p = plan(jobs.top_k(spark, data_dir("sf0.01")))
-    assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+def test_small_sides_are_broadcast_after_measuring(spark):
+    df = jobs.top_k(spark, data_dir("sf0.01"))
+    df.collect()
+    final = plan(df)
+    assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final

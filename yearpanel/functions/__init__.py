@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
 from yearpanel.functions.columns import (
+    broadcast_if_small,
     continent_of,
     decade_of,
     period_of,

@@ -77,3 +77,13 @@ def to_stored_decimal(value: str | Column, precision: int = 20, scale: int = 2,
 def to_stored_long(value: str | Column) -> Column:
     """Round a number half away from zero to a whole number stored as bigint."""
     return F.round(_c(value), 0).cast("long")
+
+
+def broadcast_if_small(df, max_rows: int = 100_000):
+    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
+
+    Meant for dimension tables (a cheap count); beyond the bound the join is
+    left to Spark's own size-based choice.
+    """
+    from pyspark.sql import functions as F  # local: keeps this module import-light
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

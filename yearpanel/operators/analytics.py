@@ -90,13 +90,14 @@ def indicator_max_year(stored: DataFrame) -> DataFrame:
 def top_k(stored: DataFrame, k: int = 3) -> DataFrame:
     """Per indicator, the k economies with the highest value in its newest year.
 
-    The per-indicator newest year is a tiny aggregate joined back (broadcast by
-    size); the ranking then sees one row per economy and indicator, and its
-    group limit runs before the shuffle.
+    The per-indicator newest year is a small aggregate joined back (adaptive
+    execution broadcasts it once its size is measured); the ranking then sees
+    one row per economy and indicator, and its group limit runs before the
+    shuffle.
     """
     newest = indicator_max_year(stored)
     rows = (stored.where(F.col("value").isNotNull())
-            .join(F.broadcast(newest), "indicator_code")
+            .join(newest, "indicator_code")
             .where(F.col("year") == F.col("_max_year")))
     w = Window.partitionBy("indicator_code").orderBy(F.col("value").desc(), F.col("country_code").asc())
     ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

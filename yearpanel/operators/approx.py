@@ -7,7 +7,7 @@ sketches map-side, so no group's values are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel.operators.audits import _records_nonnull_distinct
@@ -36,7 +36,7 @@ def approx_heavy_economies(records: DataFrame, share: float = 0.05) -> DataFrame
     """
     r = _records_nonnull_distinct(records, "country_code")
     counts = r.groupBy("country_code").agg(F.count("*").alias("est_records"))
-    total = r.agg(F.count("*").alias("_total"))
-    out = counts.crossJoin(F.broadcast(total))
+    # the total is summed over the per-economy counts (one row per economy), not the records
+    out = counts.withColumn("_total", F.sum("est_records").over(Window.partitionBy()))
     return (out.where(F.col("est_records") >= F.lit(share) * F.col("_total"))
             .select("country_code", "est_records", (F.col("est_records") / F.col("_total")).alias("est_share")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel import config
-from yearpanel.functions import to_stored_decimal
+from yearpanel.functions import broadcast_if_small, to_stored_decimal
 from yearpanel.operators import analytics, pages
 
 K = list(config.SERIES_KEY)
@@ -129,7 +129,7 @@ def request_pairs(economies: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     e = economies.select(F.col("economy_code").alias("country_code"))
     i = catalog.select("indicator_code")
-    return i.crossJoin(F.broadcast(e)).select("country_code", "indicator_code")
+    return i.crossJoin(broadcast_if_small(e)).select("country_code", "indicator_code")
 
 
 def positions(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -145,6 +145,7 @@ def positions(df: DataFrame, col: str, name: str) -> DataFrame:
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
+    # one row per partition of the numbering: bounded by the partition count
     out = vals.join(F.broadcast(offsets.select("_p", "_off")), "_p")
     return out.select(col, (F.col("_off") + F.col("_i")).alias(name))
 
@@ -155,7 +156,7 @@ def request_grid(economies: DataFrame, catalog: DataFrame, start_year: int = con
     e = positions(economies, "economy_code", "_e")
     i = positions(catalog, "indicator_code", "_ix")
     n_ind = catalog.select(F.count_distinct("indicator_code").alias("_n"))
-    grid = i.crossJoin(F.broadcast(e)).crossJoin(F.broadcast(n_ind))
+    grid = i.crossJoin(broadcast_if_small(e)).crossJoin(F.broadcast(n_ind))
     return grid.select(((F.col("_e") - 1) * F.col("_n") + F.col("_ix")).cast("long").alias("request_no"),
                        F.col("economy_code").alias("country_code"), "indicator_code",
                        F.lit(start_year).cast("int").alias("start_year"),

@@ -3,8 +3,9 @@
 Groups here are (indicator, year), (continent, year) or (income group,
 indicator): each holds at most one row per economy, and the economies table is
 fixed in size, so exact medians and ranks stay small per group. The economies
-dimension (about 250 rows, never growing) is broadcast; the indicator catalogue
-grows and is only broadcast after it has been reduced to one row per code.
+dimension (about 250 rows, never growing) is broadcast after a row-count check;
+other joins are left to Spark, whose adaptive execution broadcasts a side only
+once its materialised size is known to be small.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel import config
+from yearpanel.functions import broadcast_if_small
 
 K = list(config.SERIES_KEY)
 
@@ -26,10 +28,10 @@ def continent_decade_averages(clean: DataFrame) -> DataFrame:
 
 
 def _members(latest: DataFrame, economies: DataFrame) -> DataFrame:
-    # economies is a fixed-size dimension, so broadcasting it is bounded
+    # the economies dimension has a fixed size; it is broadcast after a row-count check
     dims = economies.select(F.col("economy_code").alias("country_code"), "region_name", "income_group",
                             "is_aggregate")
-    return latest.join(F.broadcast(dims), "country_code", "inner").where(~F.col("is_aggregate"))
+    return latest.join(broadcast_if_small(dims), "country_code", "inner").where(~F.col("is_aggregate"))
 
 
 def region_latest_averages(latest: DataFrame, economies: DataFrame) -> DataFrame:

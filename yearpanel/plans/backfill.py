@@ -63,8 +63,8 @@ def backfill_latest(records: DataFrame, stored_latest: DataFrame) -> DataFrame:
     order = run_order(records)
     rows = clean_per_run(records)
     status = run_status(rows)
-    # run and status tables hold one row per run: small, bounded by the number of runs
-    applied = rows.join(F.broadcast(status.where("latest_ok")), "run_id").join(F.broadcast(order), "run_id")
+    # run and status tables hold one row per run; adaptive execution broadcasts them by measured size
+    applied = rows.join(status.where("latest_ok"), "run_id").join(order, "run_id")
     per_run = applied.groupBy("run_id", "run_start", *K).agg(
         F.max("year").alias("latest_year"), F.max_by("value", "year").alias("_v"))
     last = per_run.groupBy(*K).agg(
