@@ -14,7 +14,10 @@ from yearpanel.sources import tables
 def inputs(spark, request):
     resp = tables.api_responses(spark, data_dir(request.param))
     recs = pages.records_for_first_arrival(resp)
-    return pages.record_flatten(resp).cache(), recs, clean.clean_observations(recs).cache()
+    flat, cl = pages.record_flatten(resp).cache(), clean.clean_observations(recs).cache()
+    yield flat, recs, cl
+    flat.unpersist()
+    cl.unpersist()
 
 
 def test_distinct_indicators_within_bound(inputs):

@@ -142,3 +142,4 @@ def test_backfill_equals_loading_runs_one_by_one(spark):
                                    tables.read_table(spark, base, "stored_latest"))
     assert _rows(got, drop=("id", "updated_at")) == expected
     assert got.select("id").distinct().count() == got.count()
+    responses.unpersist()
