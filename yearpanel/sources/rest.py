@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -24,6 +25,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ PAGE_SCHEMA = ("run_id bigint, request_no int, country_code string, indicator_co
 Transport = Callable[[str, float], tuple[int, str]]
 
 
+def ship_by_value(*modules) -> None:
+    """Pickle the functions of ``modules`` by value for executors.
+
+    The fetch runs Python on executors; shipping its code with the task means
+    the workers need not have this package installed.
+    """
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
+
+
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
     try:
         with urllib.request.urlopen(url, timeout=timeout) as r:
@@ -104,6 +116,7 @@ def api_fetch(requests: DataFrame, base_url: str, transport: Transport = urllib_
     ``parallelism`` tasks share the rate budget, each pausing
     ``parallelism / rate_per_second`` seconds between calls.
     """
+    ship_by_value(sys.modules[__name__])
     pause = parallelism / rate_per_second if rate_per_second else 0.0
     req = requests.select("request_no", "country_code", "indicator_code", "start_year", "end_year",
                           F.lit(per_page).cast("int").alias("per_page")).repartition(parallelism, "request_no")
@@ -132,10 +145,12 @@ def fetch_with_retries(pages: DataFrame, transport: Transport = urllib_transport
     """Retry the failed pages of a landed fetch in rounds until none fail or the limit is hit.
 
     Each round re-fetches exactly the failed (run, request, page) URLs; the
-    answers replace the failed pages. Returns all pages, the last answer for
-    each (run, request, page). Rounds are written to ``work_dir`` when given,
+    answers replace the failed pages. Returns all pages in the landing schema,
+    the last answer for each (run, request, page); re-fetched pages get new
+    response ids. Rounds are written to ``work_dir`` when given,
     which cuts the lineage so earlier rounds are never fetched again.
     """
+    ship_by_value(sys.modules[__name__])
     key = ["run_id", "request_no", "page"]
     cur = pages
     for rnd in range(1, max_rounds + 1):
@@ -159,10 +174,9 @@ def fetch_with_retries(pages: DataFrame, transport: Transport = urllib_transport
                         time.sleep(pause)
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
 
-        again = bad.repartition(parallelism, *key).mapInPandas(refetch, PAGE_SCHEMA)
-        cols = [c for c in cur.columns]
+        again = number_pages(bad.repartition(parallelism, *key).mapInPandas(refetch, PAGE_SCHEMA))
         kept = cur.join(bad.select(*key), key, "left_anti")
-        cur = kept.unionByName(again.select(*[c for c in cols if c in again.columns]), allowMissingColumns=True)
+        cur = kept.select(*schemas.API_RESPONSES.fieldNames()).unionByName(again)
         if work_dir:
             path = f"{work_dir.rstrip('/')}/round-{rnd}"
             cur.write.mode("errorifexists").parquet(path)
