@@ -26,30 +26,37 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """One typed row per record of every distinct good page."""
     return pages.record_flatten(_responses(spark, base))
 
 
 def envelope_unwrap(spark: SparkSession, base: str) -> DataFrame:
+    """Raw payload fields (uncast) of every record of every distinct good page."""
     return pages.envelope_unwrap(_responses(spark, base))
 
 
 def ingest_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct landed page with its outcome, record count and null-value count."""
     return pages.ingest_responses(_responses(spark, base))
 
 
 def quarantined_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Failed pages with their columns, outcome and error text."""
     return pages.quarantine(_responses(spark, base))
 
 
 def fetch_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Requests that lost data, with failed and total page counts."""
     return pages.fetch_failures(_responses(spark, base))
 
 
 def page_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per request, the announced page count and whether every page landed good."""
     return pages.page_completeness(_responses(spark, base))
 
 
 def dedup_landed_pages(spark: SparkSession, base: str) -> DataFrame:
+    """One row per landed response id; re-landed copies dropped."""
     return pages.landed_pages(_responses(spark, base))
 
 
@@ -65,80 +72,99 @@ def clean_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def skip_null_values(spark: SparkSession, base: str) -> DataFrame:
+    """Records with a value (zeros kept, duplicates kept)."""
     return clean.skip_null_values(record_flatten(spark, base))
 
 
 def dedup_first(spark: SparkSession, base: str) -> DataFrame:
+    """The first-arriving non-null record of every economy, indicator and year."""
     return clean.dedup_first(_records(spark, base))
 
 
 def drop_missing(spark: SparkSession, base: str) -> DataFrame:
+    """First-arriving record per key with nulls included, then null and NaN values dropped."""
     return clean.drop_missing(_records(spark, base))
 
 
 def decade_bucket(spark: SparkSession, base: str) -> DataFrame:
+    """Decade of every deduplicated observation."""
     return clean.decade_bucket(dedup_first(spark, base))
 
 
 def period_bin(spark: SparkSession, base: str) -> DataFrame:
+    """Right-closed period label of every deduplicated observation."""
     return clean.period_bin(dedup_first(spark, base))
 
 
 def round_value(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicated values rounded to two places, ties to even."""
     return clean.round_value(dedup_first(spark, base))
 
 
 def continent_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Continent of every economy from the fixed map."""
     return clean.continent_lookup(tables.read_table(spark, base, "economies"))
 
 
 def quality_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of rows breaking the three load rules, and whether all pass."""
     return clean.quality_counts(clean.pre_check_rows(_records(spark, base)))
 
 
 def clean_observations(spark: SparkSession, base: str) -> DataFrame:
+    """One clean, enriched, rounded observation per key; fails on a broken load rule."""
     return clean_batch(spark, base)
 
 
 # ---- series -------------------------------------------------------------------
 
 def latest_values(spark: SparkSession, base: str) -> DataFrame:
+    """Per series, the newest value of every column."""
     return series.latest_values(clean_batch(spark, base))
 
 
 def yoy_change(spark: SparkSession, base: str) -> DataFrame:
+    """Percent change against the previous present year of each series."""
     return series.yoy_change(clean_batch(spark, base))
 
 
 def decade_averages(spark: SparkSession, base: str) -> DataFrame:
+    """Mean value of each series per decade."""
     return series.decade_averages(clean_batch(spark, base))
 
 
 def period_averages(spark: SparkSession, base: str) -> DataFrame:
+    """Mean value of each series per period label."""
     return series.period_averages(clean_batch(spark, base))
 
 
 def series_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """First and last year, years present and years missing of each series."""
     return series.series_coverage(clean_batch(spark, base))
 
 
 def gap_interpolation(spark: SparkSession, base: str) -> DataFrame:
+    """Straight-line values for years missing inside each series."""
     return series.gap_interpolation(clean_batch(spark, base))
 
 
 def series_trend_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares trend, level at 2010 and r2 of each series."""
     return series.series_trend_fit(clean_batch(spark, base))
 
 
 def rebased_index(spark: SparkSession, base: str) -> DataFrame:
+    """Each series as an index equal to 100 in 2015."""
     return series.rebased_index(clean_batch(spark, base))
 
 
 def growth_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next year's value of each series from its fitted trend."""
     return series.growth_forecast(clean_batch(spark, base))
 
 
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy of the forecast per indicator against the naive forecast."""
     return series.forecast_backtest(clean_batch(spark, base))
 
 
@@ -149,70 +175,87 @@ def _stored(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The stored fact table as declared."""
     return tables.table_scan(spark, base)
 
 
 def series_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Stored GDP rows of India and China."""
     return analytics.series_filter(_stored(spark, base))
 
 
 def trailing_years(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows from ten years before the current year onward."""
     return analytics.trailing_years(_stored(spark, base))
 
 
 def indicator_pair_join(spark: SparkSession, base: str) -> DataFrame:
+    """Exports and imports of the same economy and year side by side."""
     return analytics.indicator_pair_join(_stored(spark, base))
 
 
 def latest_year_subquery(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows of the table-wide newest year."""
     return analytics.latest_year_subquery(_stored(spark, base))
 
 
 def distinct_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct stored indicators per economy."""
     return analytics.distinct_indicators(_stored(spark, base))
 
 
 def conditional_agg(spark: SparkSession, base: str) -> DataFrame:
+    """Per economy: highest GDP, highest population and mean growth."""
     return analytics.conditional_agg(_stored(spark, base))
 
 
 def group_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Mean stored GDP growth per country name."""
     return analytics.group_avg(_stored(spark, base))
 
 
 def latest_row(spark: SparkSession, base: str) -> DataFrame:
+    """The newest stored row of each series."""
     return analytics.latest_row(_stored(spark, base))
 
 
 def series_sort(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows by economy, indicator and newest year first."""
     return analytics.series_sort(_stored(spark, base))
 
 
 def top_k(spark: SparkSession, base: str) -> DataFrame:
+    """Per indicator, the three highest economies in its newest year."""
     return analytics.top_k(_stored(spark, base))
 
 
 def country_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per country over the newest stored rows: indicator count, GDP, population, growth."""
     return analytics.country_summary(_stored(spark, base))
 
 
 def compare_countries(spark: SparkSession, base: str) -> DataFrame:
+    """GDP of India and China by year, newest first."""
     return analytics.compare_countries(_stored(spark, base))
 
 
 def top_growth(spark: SparkSession, base: str) -> DataFrame:
+    """The three country names with the highest mean growth over the trailing years."""
     return analytics.top_growth(_stored(spark, base))
 
 
 def trade_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Exports minus imports in the table's newest year, largest surplus first."""
     return analytics.trade_balance(_stored(spark, base))
 
 
 def trade_balance_history(spark: SparkSession, base: str) -> DataFrame:
+    """Exports minus imports for every stored economy and year having both."""
     return analytics.trade_balance_history(_stored(spark, base))
 
 
 def stale_series(spark: SparkSession, base: str) -> DataFrame:
+    """Stored series whose newest year lags the table's newest year."""
     return analytics.stale_series(_stored(spark, base))
 
 
@@ -227,124 +270,153 @@ def _catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def continent_decade_averages(spark: SparkSession, base: str) -> DataFrame:
+    """Mean value per continent, indicator and decade."""
     return reports.continent_decade_averages(clean_batch(spark, base))
 
 
 def region_latest_averages(spark: SparkSession, base: str) -> DataFrame:
+    """Average latest value of each indicator over a region's member economies."""
     return reports.region_latest_averages(latest_values(spark, base), _economies(spark, base))
 
 
 def income_group_medians(spark: SparkSession, base: str) -> DataFrame:
+    """Median latest value of each indicator per income group."""
     return reports.income_group_medians(latest_values(spark, base), _economies(spark, base))
 
 
 def indicator_wide_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """One row per economy and year with the eight default indicators as columns."""
     return reports.indicator_wide_matrix(clean_batch(spark, base))
 
 
 def latest_snapshot_wide(spark: SparkSession, base: str) -> DataFrame:
+    """One row per economy with the latest value of each default indicator."""
     return reports.latest_snapshot_wide(latest_values(spark, base))
 
 
 def gdp_share_by_continent(spark: SparkSession, base: str) -> DataFrame:
+    """Each economy's share of its continent's latest GDP, ranked."""
     return reports.gdp_share_by_continent(latest_values(spark, base))
 
 
 def population_weighted_growth(spark: SparkSession, base: str) -> DataFrame:
+    """GDP growth per continent and year weighted by population."""
     return reports.population_weighted_growth(clean_batch(spark, base))
 
 
 def growth_rank_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Economies ranked by GDP growth within each year."""
     return reports.growth_rank_by_year(clean_batch(spark, base))
 
 
 def per_capita_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Reported GDP per person against GDP divided by population."""
     return reports.per_capita_consistency(clean_batch(spark, base))
 
 
 def value_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Observations far from the cross-country median of their indicator and year."""
     return reports.value_outliers(clean_batch(spark, base))
 
 
 def yoy_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """Per indicator, the five largest year-over-year moves."""
     return reports.yoy_extremes(yoy_change(spark, base))
 
 
 def indicator_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Economies, observations and year span of every catalogued indicator."""
     return reports.indicator_catalog_coverage(clean_batch(spark, base), _catalog(spark, base))
 
 
 # ---- approximate summaries ---------------------------------------------------------
 
 def approx_distinct_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct indicators per economy."""
     return approx.approx_distinct_indicators(_records(spark, base))
 
 
 def approx_growth_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartiles of every indicator's cleaned values."""
     return approx.approx_growth_quantiles(clean_batch(spark, base))
 
 
 def approx_heavy_economies(spark: SparkSession, base: str) -> DataFrame:
+    """Economies holding at least 5% of all fetched records."""
     return approx.approx_heavy_economies(_records(spark, base))
 
 
 # ---- run counts, coverage and drift --------------------------------------------------
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Rows extracted, duplicates removed, rows kept and failed requests of the landed batch."""
     return audits.run_metrics(_responses(spark, base), clean_batch(spark, base))
 
 
 def empty_guard(spark: SparkSession, base: str) -> DataFrame:
+    """Records with a value, and whether a load may proceed."""
     return audits.empty_guard(_records(spark, base))
 
 
 def append_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Stored history and fetched records in one long table, duplicates kept."""
     return audits.append_batches(_stored(spark, base), record_flatten(spark, base))
 
 
 def value_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Observations whose value changed between fetches."""
     return audits.value_revisions(_records(spark, base))
 
 
 def name_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Economies with more than one spelling of their name."""
     return audits.name_drift_report(_records(spark, base), _stored(spark, base))
 
 
 def missing_series_report(spark: SparkSession, base: str) -> DataFrame:
+    """Requested series that yielded no cleaned observation."""
     return audits.missing_series_report(_responses(spark, base), clean_batch(spark, base))
 
 
 def unfetched_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue pairs that no landed response asked for."""
     return audits.unfetched_requests(_economies(spark, base), _catalog(spark, base), _responses(spark, base))
 
 
 def request_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Every economy-indicator pair numbered economy first, with the year range."""
     return audits.request_grid(_economies(spark, base), _catalog(spark, base))
 
 
 def latest_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Stored latest values that disagree with the newest stored facts."""
     return audits.latest_drift(_stored(spark, base), tables.read_table(spark, base, "stored_latest"))
 
 
 def yoy_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Stored year-over-year changes that disagree with the stored facts."""
     return audits.yoy_drift(_stored(spark, base), tables.read_table(spark, base, "stored_yoy"))
 
 
 def summary_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Stored country summaries that no longer match a fresh computation."""
     return audits.summary_drift(_stored(spark, base), tables.read_table(spark, base, "stored_summary"))
 
 
 def stored_vs_fresh_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Key-by-key status of the fresh batch against the stored facts."""
     return audits.stored_vs_fresh_diff(_stored(spark, base), clean_batch(spark, base))
 
 
 # ---- storage -------------------------------------------------------------------------
 
 def storage_cast(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned values in their stored decimal form."""
     return storage.storage_cast(clean_batch(spark, base))
 
 
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of each storage rule in the cleaned batch."""
     return storage.constraint_check(clean_batch(spark, base))
 
 
@@ -359,6 +431,7 @@ def _store(spark: SparkSession, base: str, label: str) -> tuple[TableStore, str]
 
 
 def create_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The four stored tables after creating any that are missing."""
     store, _ = _store(spark, base, "create-tables")
     return ensure_tables(store)
 
@@ -371,28 +444,33 @@ def _extracted(spark: SparkSession, base: str, label: str):
 
 
 def upsert_observations(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table after upserting the cleaned batch."""
     store, run, rows = _extracted(spark, base, "upsert-facts")
     run.facts_unit(rows)
     return store.read("stored_indicators")
 
 
 def surrogate_id(spark: SparkSession, base: str) -> DataFrame:
+    """The id of every key of the fact table after the upsert."""
     return upsert_observations(spark, base).select("country_code", "indicator_code", "year", "id")
 
 
 def upsert_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The latest table after upserting the batch's latest values (with YoY, as one unit)."""
     store, run, rows = _extracted(spark, base, "upsert-latest")
     run.latest_yoy_unit(rows)
     return store.read("stored_latest")
 
 
 def upsert_yoy(spark: SparkSession, base: str) -> DataFrame:
+    """The YoY table after upserting the batch's changes (with latest, as one unit)."""
     store, run, rows = _extracted(spark, base, "upsert-yoy")
     run.latest_yoy_unit(rows)
     return store.read("stored_yoy")
 
 
 def audit_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    """Per series of the latest upsert: whether it changed and its change time."""
     store, run, rows = _extracted(spark, base, "audit-ts")
     before = store.read("stored_latest")
     run.latest_yoy_unit(rows)
@@ -400,17 +478,20 @@ def audit_timestamps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The summary table after upserting fresh per-country summaries."""
     store, work = _store(spark, base, "upsert-summary")
     etl.EtlRun(spark, store, work).summary_unit()
     return store.read("stored_summary")
 
 
 def staged_load(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table readers see after a validated, atomically published load."""
     store, work = _store(spark, base, "staged-load")
     return etl.staged_facts(spark, store, work, _responses(spark, base))
 
 
 def etl_run(spark: SparkSession, base: str) -> DataFrame:
+    """One full load of all landed pages; returns the run's counts."""
     store, work = _store(spark, base, "etl-run")
     return etl.EtlRun(spark, store, work).run(_responses(spark, base))
 
@@ -428,6 +509,7 @@ def etl_rerun_after_failure(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_by_run_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The latest table after replaying every landed run in fetch order."""
     records = pages.records_for_first_arrival(_responses(spark, base))
     return backfill.backfill_latest(records, tables.read_table(spark, base, "stored_latest"))
 
@@ -444,6 +526,7 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_flatten_landing(spark: SparkSession, base: str) -> DataFrame:
+    """Records of every distinct good page, landed exactly once by a stream."""
     work = new_work_dir(spark, "stream-records")
     out = f"{work}/records"
     landing._run(landing.flatten_landing(_stream(spark, base), out, f"{work}/checkpoint"))
@@ -457,6 +540,7 @@ def _stream_store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
 
 
 def stream_latest_values(spark: SparkSession, base: str) -> DataFrame:
+    """Latest value of every series, kept current by a stream; newest fetch wins."""
     store, work = _stream_store(spark, "stream-latest")
     landing.ensure_stream_tables(store, ["stream_latest"])
     landing.run_to_end(landing.latest_values_stream(_stream(spark, base)),
@@ -465,6 +549,7 @@ def stream_latest_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per-run health counts kept current by a stream of landed pages."""
     store, work = _stream_store(spark, "stream-runs")
     landing.ensure_stream_tables(store, ["stream_requests", "stream_runs"])
     landing.run_to_end(landing.request_counts_stream(_stream(spark, base)),
@@ -473,6 +558,7 @@ def stream_run_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table after a stream folded every landed page into the stored tables."""
     store, work = _store(spark, base, "refresh")
     landing.run_to_end(landing.winning_records_stream(_stream(spark, base)),
                        landing.refresh_sink(store, "refresh"), f"{work}-checkpoint")
