@@ -143,3 +143,15 @@ def test_backfill_equals_loading_runs_one_by_one(spark):
     assert _rows(got, drop=("id", "updated_at")) == expected
     assert got.select("id").distinct().count() == got.count()
     responses.unpersist()
+
+
+def test_broadcast_and_shuffle_upserts_agree(spark):
+    base = data_dir("sf0.001")
+    target = tables.stored_indicators(spark, base)
+    rows = clean.clean_observations(golden_records(spark)).unionByName(
+        target.limit(20).select(*[c for c in clean.CLEAN_COLUMNS]).withColumn("value", F.lit(1.5)))
+    out = {}
+    for limit in (0, 10 ** 6):
+        res = etl.upsert_observations(target, rows, TS1, broadcast_rows=limit)
+        out[limit] = _rows(res)
+    assert out[0] == out[10 ** 6]

@@ -26,7 +26,7 @@ from yearpanel import config, schemas
 from yearpanel.functions import to_stored_decimal
 from yearpanel.operators import analytics, audits, clean, pages, series, storage
 from yearpanel.plans.store import TableStore
-from yearpanel.plans.upsert import resolve_new_ids, upsert, upsert_with_ids
+from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, resolve_new_ids, upsert, upsert_with_ids
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -74,10 +74,16 @@ def yoy_violations(clean_rows: DataFrame) -> int:
 
 # ---- the four upserts ----------------------------------------------------------------
 
-def upsert_observations(target: DataFrame, clean_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Insert new keys; on existing keys change only value and extracted_at."""
+def upsert_observations(target: DataFrame, clean_rows: DataFrame, run_ts: dt.datetime,
+                        broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
+    """Insert new keys; on existing keys change only value and extracted_at.
+
+    A batch of at most ``broadcast_rows`` rows is broadcast so the stored rows
+    are not shuffled; a larger one meets the table in a full outer join.
+    """
     return upsert_with_ids(target, facts_batch(clean_rows), FACT_KEY, ["value", "extracted_at"],
-                           columns=FACT_COLUMNS, run_ts=run_ts, insert_ts_cols=["loaded_at"])
+                           columns=FACT_COLUMNS, run_ts=run_ts, insert_ts_cols=["loaded_at"],
+                           broadcast_rows=broadcast_rows)
 
 
 def upsert_latest(target: DataFrame, clean_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
