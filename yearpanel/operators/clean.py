@@ -85,12 +85,16 @@ def pre_check_rows(records: DataFrame) -> DataFrame:
     return enrich(kept)
 
 
-def quality_counts(rows: DataFrame, min_year: int = config.MIN_YEAR) -> DataFrame:
-    """One row counting breaches of the three load rules, and ``passed``."""
+def quality_counts(rows: DataFrame, min_year: int = config.MIN_YEAR, extra=()) -> DataFrame:
+    """One row counting breaches of the three load rules, and ``passed``.
+
+    ``extra`` aggregates are computed in the same pass.
+    """
     out = rows.agg(
         F.count_if(F.col("country_code").isNull()).alias("null_country"),
         F.count_if(F.col("year").isNull()).alias("null_year"),
         F.count_if(F.col("year") < min_year).alias("early_year"),
+        *extra,
     )
     return out.withColumn(
         "passed", (F.col("null_country") == 0) & (F.col("null_year") == 0) & (F.col("early_year") == 0))

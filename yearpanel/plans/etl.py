@@ -179,8 +179,12 @@ class EtlRun:
             raise audits.EmptyExtract("the landed batch has no observation with a value")
         recs = landed.where(F.col("pos").isNotNull()).drop("outcome")
         rows = self._write("clean", clean.pre_check_rows(recs))
-        clean.assert_quality(rows)
-        counts["rows_kept"] = rows.count()
+        q = clean.quality_counts(rows, extra=[F.count("*").alias("n")]).first()
+        if not q["passed"]:
+            raise clean.QualityCheckFailed(
+                f"load rules broken: null_country={q['null_country']} null_year={q['null_year']} "
+                f"early_year={q['early_year']}")
+        counts["rows_kept"] = q["n"]
         return rows, counts
 
     def facts_unit(self, rows: DataFrame) -> None:

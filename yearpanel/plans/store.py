@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,8 +91,7 @@ class TableStore:
         rows = [(no, name, path, now, note) for name, path in sorted(paths.items())]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
-        self._rows().extend(self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-                            .select("commit_no", "table_name", "path", "note").collect())
+        self._rows().extend(Row(commit_no=r[0], table_name=r[1], path=r[2], note=r[4]) for r in rows)
         return no
 
     # -- tables -----------------------------------------------------------------------
