@@ -33,7 +33,7 @@ from yearpanel import config, schemas
 from yearpanel.functions import continent_of, decade_of, period_of, round_half_even_2, to_stored_decimal
 from yearpanel.operators import analytics, audits, pages
 from yearpanel.plans.store import TableStore
-from yearpanel.plans.upsert import resolve_new_ids, upsert
+from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, resolve_new_ids, upsert
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -175,8 +175,9 @@ def refresh_batch(store: TableStore, batch: DataFrame, processed_at: dt.datetime
     facts_old = store.read("stored_indicators")
     new_keys = rows.select(*FACT_KEY).join(facts_old.select(*FACT_KEY), FACT_KEY, "left_anti")
     ids = resolve_new_ids(new_keys, facts_old.select("id"), FACT_KEY)
+    small = rows.limit(BROADCAST_BATCH_ROWS + 1).count() <= BROADCAST_BATCH_ROWS
     facts = upsert(facts_old, rows, FACT_KEY, ["value", "extracted_at"], columns=schemas.STORED_INDICATORS.fieldNames(),
-                   new_ids=ids, run_ts=processed_at, insert_ts_cols=["loaded_at"])
+                   new_ids=ids, run_ts=processed_at, insert_ts_cols=["loaded_at"], broadcast_batch=small)
     facts_path = store.stage("stored_indicators", facts)
     facts = store.read_path("stored_indicators", facts_path)
 
