@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel import config
@@ -79,11 +79,10 @@ def to_stored_long(value: str | Column) -> Column:
     return F.round(_c(value), 0).cast("long")
 
 
-def broadcast_if_small(df, max_rows: int = 100_000):
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
     Meant for dimension tables (a cheap count); beyond the bound the join is
     left to Spark's own size-based choice.
     """
-    from pyspark.sql import functions as F  # local: keeps this module import-light
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

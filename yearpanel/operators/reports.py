@@ -49,7 +49,7 @@ def income_group_medians(latest: DataFrame, economies: DataFrame) -> DataFrame:
         F.count("*").alias("economies"), F.median("value").alias("median_latest"))
 
 
-def _wide(df: DataFrame, keys: list[str]) -> list:
+def _wide() -> list:
     ic, v = F.col("indicator_code"), F.col("value")
     return [F.max(F.when(ic == code, v)).alias(name) for code, name in config.DEFAULT_INDICATORS]
 
@@ -58,14 +58,14 @@ def indicator_wide_matrix(clean: DataFrame) -> DataFrame:
     """One row per economy and year with the eight default indicators as columns."""
     codes = [c for c, _ in config.DEFAULT_INDICATORS]
     rows = clean.where(F.col("indicator_code").isin(*codes))
-    return rows.groupBy("country_code", "year").agg(*_wide(rows, ["country_code", "year"]))
+    return rows.groupBy("country_code", "year").agg(*_wide())
 
 
 def latest_snapshot_wide(latest: DataFrame) -> DataFrame:
     """One row per economy with the latest value of each default indicator."""
     codes = [c for c, _ in config.DEFAULT_INDICATORS]
     rows = latest.where(F.col("indicator_code").isin(*codes))
-    return rows.groupBy("country_code").agg(F.max("year").alias("newest_year"), *_wide(rows, ["country_code"]))
+    return rows.groupBy("country_code").agg(F.max("year").alias("newest_year"), *_wide())
 
 
 def gdp_share_by_continent(latest: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from yearpanel import config, schemas
 from yearpanel.functions import to_stored_decimal
 from yearpanel.operators import analytics, audits, clean, pages, series, storage
 from yearpanel.plans.store import TableStore
-from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, resolve_new_ids, upsert, upsert_with_ids
+from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, upsert_with_ids
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -238,10 +238,3 @@ def staged_facts(spark: SparkSession, store: TableStore, work: str, responses: D
     except storage.ConstraintCheckFailed:
         pass
     return store.read("stored_indicators")
-
-
-def new_ids_for(target: DataFrame, batch_keys: DataFrame, keys) -> DataFrame:
-    return resolve_new_ids(batch_keys.join(target.select(*keys), list(keys), "left_anti"), target.select("id"), keys)
-
-
-__all__ = ["EtlRun", "audit_timestamps", "upsert", "staged_facts"]
