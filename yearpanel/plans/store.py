@@ -61,7 +61,7 @@ class TableStore:
         """The commit log, read once and then kept in step by ``publish``.
 
         The log holds one small row per published table version, so it is
-        read to the driver; this store is its only writer.
+        read to the Spark driver; this store is its only writer.
         """
         if self._log_rows is None:
             self._log_rows = self.commits().select("commit_no", "table_name", "path", "note").collect()

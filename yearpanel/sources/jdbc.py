@@ -29,7 +29,7 @@ def upsert_statement(target: str, staging: str, columns: Sequence[str], keys: Se
 
 
 def _execute(df: DataFrame, url: str, properties: dict[str, str], statement: str) -> None:
-    """Run one statement on the database from the driver, in its own transaction."""
+    """Run one statement on the database from the Spark driver, in its own transaction."""
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
