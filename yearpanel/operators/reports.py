@@ -151,3 +151,62 @@ def indicator_catalog_coverage(clean: DataFrame, catalog: DataFrame) -> DataFram
     return out.select("indicator_code", "indicator_name",
                       F.coalesce("economies", F.lit(0)).alias("economies"),
                       F.coalesce("observations", F.lit(0)).alias("observations"), "first_year", "last_year")
+
+
+def series_volatility(yoy: DataFrame, as_of_year: int | None = None, n: int = 10) -> DataFrame:
+    """Spread of each series' year-over-year changes over the trailing years.
+
+    Population standard deviation and mean of the changes from ``as_of_year -
+    n`` onward (default: the current year); series with fewer than two
+    changes in the window are left out.
+    """
+    start = (F.lit(as_of_year) if as_of_year is not None else F.year(F.current_date())) - n
+    rows = yoy.where(F.col("year") >= start)
+    out = rows.groupBy(*K).agg(F.count("*").alias("changes"), F.avg("yoy_change").alias("mean_change"),
+                               F.stddev_pop("yoy_change").alias("volatility"))
+    return out.where(F.col("changes") >= 2)
+
+
+def growth_cagr(clean: DataFrame) -> DataFrame:
+    """Compound annual growth rate of each series between its first and last year.
+
+    ``(last / first) ** (1 / (last_year - first_year)) - 1`` in percent, for
+    series spanning at least one year with positive first and last values.
+    """
+    out = clean.groupBy(*K).agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("value", "year").alias("first_value"), F.max_by("value", "year").alias("last_value"))
+    out = out.where((F.col("last_year") > F.col("first_year")) & (F.col("first_value") > 0)
+                    & (F.col("last_value") > 0))
+    years = (F.col("last_year") - F.col("first_year")).cast("double")
+    rate = (F.pow(F.col("last_value") / F.col("first_value"), F.lit(1.0) / years) - 1) * 100
+    return out.withColumn("cagr_pct", rate)
+
+
+def indicator_correlation(clean: DataFrame, a: str = config.GDP_GROWTH, b: str = "FP.CPI.TOTL.ZG",
+                          min_years: int = 3) -> DataFrame:
+    """Pearson correlation over years of two indicators within each economy.
+
+    Years are paired by economy; economies with fewer than ``min_years``
+    paired years, or a constant indicator, get no correlation row.
+    """
+    ic, v = F.col("indicator_code"), F.col("value")
+    pairs = (clean.where(ic.isin(a, b)).groupBy("country_code", "year")
+             .agg(F.max(F.when(ic == a, v)).alias("a"), F.max(F.when(ic == b, v)).alias("b"))
+             .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    out = pairs.groupBy("country_code").agg(F.count("*").alias("years"), F.corr("a", "b").alias("correlation"),
+                                            F.stddev_pop("a").alias("_sa"), F.stddev_pop("b").alias("_sb"))
+    return (out.where((F.col("years") >= min_years) & (F.col("_sa") > 0) & (F.col("_sb") > 0))
+            .select("country_code", "years", "correlation"))
+
+
+def catalog_freshness(catalog: DataFrame, responses: DataFrame) -> DataFrame:
+    """Indicators revised at the source after their newest landed fetch.
+
+    Compares the catalogue's ``last_updated`` with the newest ``fetched_at`` of
+    any page asking for the indicator; indicators never fetched are listed
+    with a null newest fetch.
+    """
+    fetched = responses.groupBy("indicator_code").agg(F.max("fetched_at").alias("newest_fetch"))
+    out = catalog.select("indicator_code", "last_updated").join(fetched, "indicator_code", "left")
+    return out.where(F.col("newest_fetch").isNull() | (F.col("last_updated") > F.col("newest_fetch")))

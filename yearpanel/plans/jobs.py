@@ -324,6 +324,26 @@ def yoy_extremes(spark: SparkSession, base: str) -> DataFrame:
     return reports.yoy_extremes(yoy_change(spark, base))
 
 
+def series_volatility(spark: SparkSession, base: str) -> DataFrame:
+    """Spread of year-over-year changes of each series over the trailing ten years."""
+    return reports.series_volatility(yoy_change(spark, base))
+
+
+def growth_cagr(spark: SparkSession, base: str) -> DataFrame:
+    """Compound annual growth rate of each series between its first and last year."""
+    return reports.growth_cagr(clean_batch(spark, base))
+
+
+def indicator_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation over years of GDP growth and inflation within each economy."""
+    return reports.indicator_correlation(clean_batch(spark, base))
+
+
+def catalog_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogued indicators revised at the source after their newest fetch."""
+    return reports.catalog_freshness(_catalog(spark, base), _responses(spark, base))
+
+
 def indicator_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Economies, observations and year span of every catalogued indicator."""
     return reports.indicator_catalog_coverage(clean_batch(spark, base), _catalog(spark, base))
