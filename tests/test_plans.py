@@ -35,9 +35,12 @@ def test_first_arrival_limits_before_the_shuffle(spark):
     assert partial >= 0
 
 
-def test_page_dedup_needs_one_exchange(spark):
+def test_copies_are_dropped_after_parsing(spark):
+    """Re-landed copies are removed from the parsed records, so raw bodies never cross a shuffle."""
     p = plan(jobs.record_flatten(spark, data_dir("sf0.01")))
-    assert p.count("Exchange") == 1 and "hashpartitioning(response_id" in p
+    assert p.count("Exchange hashpartitioning") == 1
+    assert p.index("Exchange hashpartitioning") < p.index("Generate")
+    assert "SortAggregate" not in p
 
 
 def test_small_sides_are_broadcast_after_measuring(spark):

@@ -119,9 +119,20 @@ def flatten_records(classified: DataFrame) -> DataFrame:
     )
 
 
+def parsed_pages(responses: DataFrame) -> DataFrame:
+    """Classified pages, parsed where they are read, before any shuffle.
+
+    Copies of a re-landed page are identical, so everything derived from them
+    is identical too; jobs therefore deduplicate their narrow derived rows
+    (records, per-page outcomes) with ``distinct`` instead of shuffling raw
+    bodies to drop copies first.
+    """
+    return classify_pages(spread_pages(responses))
+
+
 def record_flatten(responses: DataFrame) -> DataFrame:
     """Every record of every distinct good page, one typed row each."""
-    return flatten_records(classify_pages(landed_pages(responses)))
+    return flatten_records(parsed_pages(responses)).distinct()
 
 
 def records_for_first_arrival(responses: DataFrame) -> DataFrame:
@@ -136,7 +147,7 @@ def records_for_first_arrival(responses: DataFrame) -> DataFrame:
 
 def envelope_unwrap(responses: DataFrame) -> DataFrame:
     """Raw payload fields of every record of every distinct good page, uncast."""
-    c = classify_pages(landed_pages(responses))
+    c = parsed_pages(responses)
     ex = c.select("response_id", F.posexplode_outer("items").alias("pos0", "item")).where(F.col("item").isNotNull())
     item = F.col("item")
     return ex.select(
@@ -146,18 +157,18 @@ def envelope_unwrap(responses: DataFrame) -> DataFrame:
         _field(item, "$.indicator.id", "string").alias("indicator_id"),
         _field(item, "$.date", "string").alias("date"),
         _field(item, "$.value", "double").alias("value"),
-    )
+    ).distinct()
 
 
 def ingest_responses(responses: DataFrame) -> DataFrame:
     """Classify each distinct page; counts of records and null values for good ones."""
-    c = classify_pages(landed_pages(responses))
+    c = parsed_pages(responses)
     nulls = F.size(F.filter("items", lambda r: F.variant_get(r, "$.value", "double").isNull()))
     return c.select(
         "response_id", "run_id", "request_no", "country_code", "indicator_code", "page", "outcome",
         F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("records"),
         F.when(F.col("outcome") == "ok", nulls).otherwise(0).cast("int").alias("null_values"),
-    )
+    ).distinct()
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -172,7 +183,8 @@ def quarantine(responses: DataFrame) -> DataFrame:
 
 def fetch_failures(responses: DataFrame) -> DataFrame:
     """Requests (run, request number) with at least one failed page."""
-    c = classify_pages(landed_pages(responses))
+    c = parsed_pages(responses).select("response_id", "run_id", "request_no", "country_code", "indicator_code",
+                                       "outcome").distinct()
     # The requested codes depend on the request, so grouping by them as well
     # keeps a hash aggregation (no string buffers) without changing the groups.
     return (
@@ -188,7 +200,8 @@ def page_completeness(responses: DataFrame) -> DataFrame:
 
     A page counts as good when it is 'ok' or 'empty' with a readable element 0.
     """
-    c = classify_pages(landed_pages(responses))
+    c = parsed_pages(responses).select("response_id", "run_id", "request_no", "page", "outcome", "meta_readable",
+                                       "announced").distinct()
     good = (F.col("outcome") == "ok") | ((F.col("outcome") == "empty") & F.col("meta_readable"))
     out = c.groupBy("run_id", "request_no").agg(
         F.max(F.when(good, F.col("announced"))).alias("announced"),
