@@ -36,8 +36,15 @@ def envelope_unwrap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_responses(spark: SparkSession, base: str) -> DataFrame:
-    """Each distinct landed page with its outcome, record count and null-value count."""
-    return pages.ingest_responses(_responses(spark, base))
+    """Each distinct landed page with its outcome, record count and null-value count.
+
+    Failed pages are written, with their columns, outcome and error text, to
+    a quarantine table under the checkpoint folder before the classification
+    is returned.
+    """
+    resp = _responses(spark, base)
+    pages.quarantine(resp).write.parquet(f"{new_work_dir(spark, 'ingest')}/quarantine")
+    return pages.ingest_responses(resp)
 
 
 def quarantined_pages(spark: SparkSession, base: str) -> DataFrame:
