@@ -155,3 +155,22 @@ def test_broadcast_and_shuffle_upserts_agree(spark):
         res = etl.upsert_observations(target, rows, TS1, broadcast_rows=limit)
         out[limit] = _rows(res)
     assert out[0] == out[10 ** 6]
+
+
+def test_empty_extract_and_broken_rule_write_nothing(spark):
+    base = data_dir("sf0.001")
+    w = new_work_dir(spark, "t-empty")
+    st = attach_panel(spark, f"{w}/store", base)
+    commits = st.last_commit_no()
+    responses = tables.api_responses(spark, base)
+    timeouts = responses.withColumn("http_status", F.lit(None).cast("int")).withColumn("body", F.lit(None).cast("string"))
+    with pytest.raises(Exception, match="no observation"):
+        etl.EtlRun(spark, st, f"{w}/r1", TS1).run(timeouts)
+    assert st.last_commit_no() == commits
+    # made-up bodies whose only record is dated before the first allowed year
+    early = responses.withColumn(
+        "body", F.lit('[{"page":1,"pages":1},[{"indicator":{"id":"X.Y","value":"x"},'
+                      '"country":{"id":"AA","value":"A"},"date":"1999","value":1.5}]]'))
+    with pytest.raises(clean.QualityCheckFailed):
+        etl.EtlRun(spark, st, f"{w}/r2", TS1).run(early)
+    assert st.last_commit_no() == commits

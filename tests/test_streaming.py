@@ -120,3 +120,18 @@ def test_incremental_refresh_newest_fetch_wins(spark, landed):
     touched = facts.join(stored.select(*key), key, "left_anti").select("country_code", "indicator_code").distinct()
     assert yoy.join(touched, ["country_code", "indicator_code"], "left_semi").where(
         F.col("yoy_change").isNull()).count() == 0
+
+
+def test_replayed_micro_batch_is_harmless(spark):
+    w = new_work_dir(spark, "t-replay-batch")
+    store = TableStore(spark, f"{w}/store", landing.run_metrics_tables(spark))
+    landing.ensure_stream_tables(store, ["stream_latest"])
+    sink = landing.latest_values_sink(store, "stream_latest", "latest")
+    batch = spark.createDataFrame([("AAA", "X.Y", 2020, 1.5), ("BBB", "X.Y", 2021, 2.5)],
+                                  landing.LATEST_STREAM_SCHEMA)
+    sink(batch, 0)
+    first = sorted(tuple(r) for r in store.read("stream_latest").collect())
+    n = store.last_commit_no()
+    sink(batch, 0)
+    assert store.last_commit_no() == n
+    assert sorted(tuple(r) for r in store.read("stream_latest").collect()) == first
