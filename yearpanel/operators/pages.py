@@ -24,12 +24,12 @@ def _shuffle_partitions(df: DataFrame) -> int:
 
 
 def landed_pages(responses: DataFrame) -> DataFrame:
-    """One row per response_id: pages that landed twice are identical copies.
+    """One row per response_id, raw columns kept: re-landed pages are identical copies.
 
-    The pages are hash-partitioned on response_id (unique per page, so no
-    skew) into the configured number of shuffle partitions; the deduplication
-    then runs without a second exchange, and the parse that follows is spread
-    over that many tasks.
+    For listings of the raw pages themselves. The pages are hash-partitioned
+    on response_id (unique per page, so no skew) into the configured number of
+    shuffle partitions and deduplicated without a second exchange. Jobs that
+    parse the pages drop copies later, from narrower derived rows.
     """
     return responses.repartition(_shuffle_partitions(responses), "response_id").dropDuplicates(["response_id"])
 
@@ -52,7 +52,11 @@ def spread_pages(responses: DataFrame) -> DataFrame:
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``outcome``, ``items``, ``meta_readable`` and ``announced``.
 
-    ``items`` is element 1 as array<variant> for good pages.
+    ``items`` is element 1 as array<variant> for good pages. The body is parsed
+    once, in one projection. A filter on ``outcome`` placed above this would be
+    pushed below it by Catalyst with the parse copied into the predicate, so
+    record paths explode ``items`` and counts aggregate over the outcome
+    instead of filtering on it.
 
     outcome, first match wins: 'timeout' (no status), 'http_error' (status not
     2xx), 'bad_json' (body null or not JSON), 'error_envelope' (not an array of
