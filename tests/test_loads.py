@@ -127,9 +127,10 @@ def test_create_tables_only_creates_missing(spark):
     assert st.read("stored_yoy").schema == TableStore(spark, w).schemas["stored_yoy"]
 
 
-def test_backfill_equals_loading_runs_one_by_one(spark):
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
+def test_backfill_equals_loading_runs_one_by_one(spark, tables_dir):
     """The set-based replay gives the latest table of applying every run in order."""
-    base = data_dir("sf0.01")
+    base = data_dir(tables_dir)
     responses = tables.api_responses(spark, base).cache()
     runs = [r.run_id for r in responses.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy("t").collect()]
     w = new_work_dir(spark, "t-replay")
