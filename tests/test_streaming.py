@@ -135,3 +135,14 @@ def test_replayed_micro_batch_is_harmless(spark):
     sink(batch, 0)
     assert store.last_commit_no() == n
     assert sorted(tuple(r) for r in store.read("stream_latest").collect()) == first
+
+
+def test_bounded_dedup_state_gives_the_same_records(spark, landed):
+    resp, parts = landed
+    w = new_work_dir(spark, "t-bounded")
+    folder, out, cp = f"{w}/landing", f"{w}/records", f"{w}/cp"
+    _land(spark, parts, folder)
+    landing._run(landing.flatten_landing(_stream(spark, folder), out, cp, copies_within="3650 days"))
+    got = spark.read.parquet(out).select(*landing.RECORD_COLUMNS)
+    want = pages.record_flatten(resp).select(*landing.RECORD_COLUMNS)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

@@ -62,9 +62,25 @@ def _run(q: StreamingQuery) -> None:
 RECORD_COLUMNS = ["response_id", "pos", "run_id", "country_code", "indicator_code", "year", "value", "extracted_at"]
 
 
-def flatten_landing(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def distinct_pages(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Pages of the stream with re-landed copies dropped.
+
+    By default every response id seen is kept in the state store, which is
+    exact but grows with the landing history. Given ``copies_within`` (say
+    ``"30 days"``), the state is bounded by a watermark on ``landed_at``: a
+    copy landing later than that after its first copy is no longer recognised,
+    and a file whose pages carry a landing time older than the watermark is
+    treated as late and skipped, so the bound must exceed any landing delay.
+    """
+    if copies_within:
+        return stream.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(["response_id"])
+    return stream.dropDuplicates(["response_id"])
+
+
+def flatten_landing(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
+                    copies_within: str | None = None) -> StreamingQuery:
     """Append every record of every distinct good page to ``out_path`` once."""
-    once = stream.dropDuplicates(["response_id"])
+    once = distinct_pages(stream, copies_within)
     recs = pages.flatten_records(pages.classify_pages(once)).select(*RECORD_COLUMNS)
     w = (recs.writeStream.format("parquet").outputMode("append")
          .option("path", out_path).option("checkpointLocation", checkpoint))
@@ -106,9 +122,9 @@ def latest_values_sink(store: TableStore, table: str, name: str):
 
 # ---- run health -------------------------------------------------------------------------------
 
-def request_counts_stream(stream: DataFrame) -> DataFrame:
+def request_counts_stream(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
     """Streaming aggregate of distinct pages per (run, request)."""
-    once = stream.dropDuplicates(["response_id"])
+    once = distinct_pages(stream, copies_within)
     c = pages.classify_pages(once)
     nonnull = F.size(F.filter("items", lambda r: F.variant_get(r, "$.value", "double").isNotNull()))
     per_page = c.select(
