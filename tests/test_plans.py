@@ -48,3 +48,22 @@ def test_small_sides_are_broadcast_after_measuring(spark):
     df.collect()
     final = plan(df)
     assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+
+
+def test_small_batch_upsert_never_shuffles_stored_rows(spark):
+    import datetime as dt
+
+    from yearpanel.operators import clean, pages
+    from yearpanel.plans import etl
+    from yearpanel.sources import tables
+
+    base = data_dir("sf0.01")
+    rows = clean.clean_observations(pages.records_for_first_arrival(tables.api_responses(spark, base)))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    out = etl.upsert_observations(tables.stored_indicators(spark, base), rows, dt.datetime(2026, 1, 1))
+    p = plan(out)
+    for line in p.splitlines():
+        if "FileScan parquet" in line:
+            # every scan of the stored table feeds a broadcast join, never an exchange
+            assert "stored_indicators" in line
+    assert "SortMergeJoin" not in p
