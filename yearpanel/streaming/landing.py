@@ -33,7 +33,7 @@ from yearpanel import config, schemas
 from yearpanel.functions import continent_of, decade_of, period_of, round_half_even_2, to_stored_decimal
 from yearpanel.operators import analytics, audits, pages
 from yearpanel.plans.store import TableStore
-from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, resolve_new_ids, upsert
+from yearpanel.plans.upsert import resolve_new_ids, upsert_with_ids
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -188,26 +188,20 @@ def refresh_batch(store: TableStore, batch: DataFrame, processed_at: dt.datetime
         to_stored_decimal(round_half_even_2("value")).alias("value"), "extracted_at",
         decade_of("year").alias("decade"), period_of("year").alias("period"),
         continent_of("country_code").alias("continent"))
-    facts_old = store.read("stored_indicators")
-    new_keys = rows.select(*FACT_KEY).join(facts_old.select(*FACT_KEY), FACT_KEY, "left_anti")
-    ids = resolve_new_ids(new_keys, facts_old.select("id"), FACT_KEY)
-    small = rows.limit(BROADCAST_BATCH_ROWS + 1).count() <= BROADCAST_BATCH_ROWS
-    facts = upsert(facts_old, rows, FACT_KEY, ["value", "extracted_at"], columns=schemas.STORED_INDICATORS.fieldNames(),
-                   new_ids=ids, run_ts=processed_at, insert_ts_cols=["loaded_at"], broadcast_batch=small)
+    facts = upsert_with_ids(store.read("stored_indicators"), rows, FACT_KEY, ["value", "extracted_at"],
+                            columns=schemas.STORED_INDICATORS.fieldNames(), run_ts=processed_at,
+                            insert_ts_cols=["loaded_at"])
     facts_path = store.stage("stored_indicators", facts)
     facts = store.read_path("stored_indicators", facts_path)
 
     touched = rows.select(*K).distinct()
     tf = facts.join(touched, K, "left_semi")
     # latest rows of touched series, recomputed from the fact table
-    latest_old = store.read("stored_latest")
     fresh_latest = analytics.latest_row(tf).select(*K, F.col("year").alias("latest_year"),
                                                    F.col("value").alias("latest_value"))
-    lat_new_keys = fresh_latest.select(*K).join(latest_old.select(*K), K, "left_anti")
-    lat_ids = resolve_new_ids(lat_new_keys, latest_old.select("id"), K)
-    latest = upsert(latest_old, fresh_latest, K, ["latest_year", "latest_value"],
-                    columns=schemas.STORED_LATEST.fieldNames(), new_ids=lat_ids, run_ts=processed_at,
-                    changed_ts_col="updated_at")
+    latest = upsert_with_ids(store.read("stored_latest"), fresh_latest, K, ["latest_year", "latest_value"],
+                             columns=schemas.STORED_LATEST.fieldNames(), run_ts=processed_at,
+                             changed_ts_col="updated_at")
     # yoy rows of touched series: replaced by the changes the facts now define
     yoy_old = store.read("stored_yoy")
     fresh = audits.fresh_changes(tf).where(F.col("fresh_change").isNotNull())
