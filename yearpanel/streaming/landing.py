@@ -51,6 +51,29 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return r.parquet(folder)
 
 
+def state_partitions(spark: SparkSession, wanted: int | None = None) -> int:
+    """Partitions of a stream's state: at most two per core unless given.
+
+    The count is fixed when a query first starts and kept in its checkpoint;
+    more state partitions than cores only add per-partition commit work.
+    """
+    if wanted:
+        return wanted
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start a query with its state partition count; the session setting is restored."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark, partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(q: StreamingQuery) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -78,14 +101,14 @@ def distinct_pages(stream: DataFrame, copies_within: str | None = None) -> DataF
 
 
 def flatten_landing(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                    copies_within: str | None = None) -> StreamingQuery:
+                    copies_within: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append every record of every distinct good page to ``out_path`` once."""
     once = distinct_pages(stream, copies_within)
     recs = pages.flatten_records(pages.classify_pages(once)).select(*RECORD_COLUMNS)
     w = (recs.writeStream.format("parquet").outputMode("append")
          .option("path", out_path).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return _start(w, stream.sparkSession, partitions)
 
 
 # ---- latest value per series ----------------------------------------------------------------
@@ -230,11 +253,12 @@ def refresh_sink(store: TableStore, name: str):
     return apply
 
 
-def run_to_end(df: DataFrame, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_to_end(df: DataFrame, sink, checkpoint: str, available_now: bool = True,
+               partitions: int | None = None) -> StreamingQuery:
     """Start a foreachBatch query in update mode; with ``available_now`` run it to the end."""
     w = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    q = w.start()
+    q = _start(w, df.sparkSession, partitions)
     if available_now:
         _run(q)
     return q
