@@ -24,6 +24,7 @@ and skip a batch that was already published, so a replayed batch is harmless.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,18 @@ def _already(store: TableStore, tag: str) -> bool:
     return tag in store.notes()
 
 
+def _materialize(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Write a micro-batch once and read it back.
+
+    Each action on a foreachBatch DataFrame re-runs the micro-batch (reading
+    and parsing its files again); the sinks below run several actions, so
+    they work from this written copy, which also cuts the lineage.
+    """
+    path = f"{store.root}/_batches/{uuid.uuid4().hex}"
+    batch.write.parquet(path)
+    return batch.sparkSession.read.parquet(path)
+
+
 def latest_values_sink(store: TableStore, table: str, name: str):
     """foreachBatch function replacing the touched series' rows of ``table``."""
 
@@ -179,6 +192,7 @@ def run_metrics_sink(store: TableStore, name: str):
         tag = f"{name} batch {batch_id}"
         if _already(store, tag):
             return
+        batch = _materialize(store, batch)
         req_old = store.read("stream_requests")
         rk = ["run_id", "request_no"]
         req = req_old.join(batch.select(*rk), rk, "left_anti").unionByName(batch.select(*req_old.columns))
@@ -248,7 +262,7 @@ def refresh_sink(store: TableStore, name: str):
         if _already(store, tag):
             return
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        refresh_batch(store, batch, processed_at, tag)
+        refresh_batch(store, _materialize(store, batch), processed_at, tag)
 
     return apply
 
