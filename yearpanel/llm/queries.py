@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.llm import jaccard_join, mixing, quality, secrets, sharding
+from yearpanel.llm import bpe, html_text, jaccard_join, mixing, quality, secrets, sharding, token_counts, vector_search
 from yearpanel.sources.tables import table_path
 
 #: Shards that a training run reads in parallel.
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
 #: Seed of the training mix.
 MIX_SEED = 17
+#: Tokens of a training example.
+CONTEXT = 1024
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _tokenizer(folder: str | None, name: str) -> str:
+    """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 80% alike."""
     return jaccard_join.ngram_jaccard_join(_read(spark, base, "documents"))
@@ -52,3 +61,33 @@ def training_mix(spark: SparkSession, base: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the shard that it belongs to."""
     return sharding.assign_shards(_read(spark, base, "documents"), ["doc_id"], SHARDS)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by exact integer inner products."""
+    return vector_search.search(_read(spark, base, "embeddings"), F.col("id") % 50 == 0)
+
+
+def token_lengths(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the context of a training example."""
+    vocabulary = token_counts.load_vocabulary(_tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
+    counted = token_counts.count_tokens(_read(spark, base, "documents"), vocabulary)
+    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the bytes that they decode to."""
+    ranks = bpe.load_ranks(_tokenizer(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    return token_digests(_read(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    pages = _read(spark, base, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
