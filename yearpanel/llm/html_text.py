@@ -50,6 +50,7 @@ _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^<>]*+>"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|"[^"]{0,500}+"|'[^']{0,500}+'|["'])*+)>""",
     re.S | re.I)
+_CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*+\Z")
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -117,8 +118,7 @@ def blocks(html: str) -> list[Block]:
                     outside = outside or tag in BOILERPLATE or (tag == "header" and not article) or _hinted(token["attributes"])
                 stack.append((tag, outside, article))
                 standing[tag] += 1
-    if at < len(html) and not html.startswith("<", at):
-        parts.append((html[at:].split("<")[0] if re.search(r"<[^>]*\Z", html[at:]) else html[at:], links > 0))
+    parts.append((_CUT_TAG.sub("", html[at:]), links > 0))
     flush()
     return found
 

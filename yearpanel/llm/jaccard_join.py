@@ -101,17 +101,17 @@ def _new(seen: set[int], node: int) -> bool:
 
 
 def shingle_counts(df: DataFrame, width: int) -> DataFrame:
-    """(id, node, n_shingles) of each row of (id, text); node names the set, null if it is empty."""
+    """(id, row_key, node, n_shingles) of each row of (id, text, row_key); node names the set, null if it is empty."""
     def run(batches):
         for batch in batches:
             sets = [shingle_set(text.as_py(), width) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0),
+                batch.column(0), batch.column(2),
                 pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([len(s) for s in sets], pa.int64())], names=["id", "node", "n_shingles"])
+                pa.array([len(s) for s in sets], pa.int64())], names=["id", "row_key", "node", "n_shingles"])
 
     kind = df.schema[0].dataType.simpleString()
-    return df.mapInArrow(run, f"id {kind}, node long, n_shingles long")
+    return df.mapInArrow(run, f"id {kind}, row_key long, node long, n_shingles long")
 
 
 def signature_rows(df: DataFrame, width: int, signatures: Signatures) -> DataFrame:
@@ -230,26 +230,46 @@ def linked_within(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return dealt.groupBy("center", "low", "high").applyInArrow(compare, "a long, b long")
 
 
+def row_key(id_col: str, text_col: str) -> F.Column:
+    """Tells rows apart that share an id but not their text."""
+    return F.xxhash64(id_col, F.coalesce(text_col, F.lit("")))
+
+
 def ngram_jaccard_join(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                        threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Group documents that are linked by similar word shingles, directly or through others.
 
     Returns one row for each row of ``df``: the id, ``n_shingles`` (size of its set of ``width``-word
-    shingles, A-Z taken as a-z) and ``component_id``, the smallest id in its group. A text with fewer
-    words counts as one shingle. An empty or null text has no shingles, links with nothing and keeps
-    its own id. Rows that repeat an id are grouped by their own texts; null ids stay in the result but
-    never name a group unless it has no other id. Other columns are ignored. Sets and shingles are
-    compared by 64-bit fingerprints.
+    shingles, A-Z taken as a-z), ``component_id``, the smallest id in its group, ``row_key`` (see
+    there) and ``stays``, true for one document of each group. A text with fewer words counts as one
+    shingle. An empty or null text has no shingles, links with nothing and keeps its own id. Rows that
+    repeat an id are grouped by their own texts; null ids stay in the result but never name a group
+    unless it has no other id. Other columns are ignored. Sets and shingles are compared by 64-bit
+    fingerprints.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row_key"))
     groups = staged(candidate_groups(signature_rows(docs, width, Signatures(threshold))), "candidates")
     members = groups.join(sets_of(docs, width, groups), "node")
     roots = connected_components(linked_within(members, threshold))
     counts = staged(shingle_counts(docs, width), "shingle-counts")
-    classes = (counts.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
-               .join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root")))
-    named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    labels = classes.join(named, "root").select("node", "component_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))
+    classes = (counts.where("node is not null").groupBy("node").agg(first.alias("first"))
+               .join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")))
+    named = classes.groupBy("root").agg(F.min("first").alias("first"))
+    labels = classes.select("node", "root").join(named, "root").select("node", "first")
     return counts.join(labels, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"), "row_key",
+        (F.col("node").isNull() | (F.col("row_key") == F.col("first.row_key"))).alias("stays"))
+
+
+def drop_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                 threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """``df`` with one document of each group of ``ngram_jaccard_join``: the one with the smallest id.
+
+    Documents without words all stay, but rows that repeat both id and text stay once.
+    """
+    staying = (ngram_jaccard_join(df, id_col, text_col, width, threshold).where("stays")
+               .select(F.col("row_key").alias("_row_key")).distinct())
+    return (df.withColumn("_row_key", row_key(id_col, text_col)).join(staying, "_row_key", "left_semi")
+            .dropDuplicates(["_row_key"]).drop("_row_key"))

@@ -78,7 +78,8 @@ def measure(df: DataFrame, text_col: str = "text", keep: list[str] | None = None
     placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
     step = step.withColumn("_at", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
     repeats = F.when(F.col("_at").isNotNull(), _repeated_words("_at")).otherwise(0)
-    return step.select(*kept, *MEASURES[:-1], repeats.cast("long").alias("n_repeat_words"))
+    # as a generator's output, measures are computed once: filters on them aren't rewritten to repeat their work
+    return step.select(*kept, F.inline(F.array(F.struct(*MEASURES[:-1], repeats.cast("long").alias("n_repeat_words")))))
 
 
 def failure_bits() -> Column:

@@ -29,7 +29,7 @@ def _tokenizer(folder: str | None, name: str) -> str:
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 80% alike."""
-    return jaccard_join.ngram_jaccard_join(_read(spark, base, "documents"))
+    return jaccard_join.ngram_jaccard_join(_read(spark, base, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
@@ -75,11 +75,15 @@ def token_lengths(spark: SparkSession, base: str, tokenizer_dir: str | None = No
     return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count of each document, with digests of its ids and of the bytes that they decode to."""
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the bytes that they decode to.
+
+    With ``keep_ids`` the ids themselves come along, as little-endian unsigned 32-bit integers.
+    """
     ranks = bpe.load_ranks(_tokenizer(tokenizer_dir, "byte_bpe_50k.tiktoken"))
     return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"),
+        *(["ids"] if keep_ids else []))
 
 
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
