@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.llm import bpe, html_text, jaccard_join, mixing, quality, secrets, sharding, token_counts, vector_search
+from yearpanel.llm import bpe, html_text, jaccard_join, mixing, quality, repeated_spans, secrets, sharding, token_counts, vector_search
 from yearpanel.sources.tables import table_path
 
 #: Shards that a training run reads in parallel.
@@ -95,3 +95,9 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of each web page and its length in characters."""
     pages = _read(spark, base, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    left = repeated_spans.remove_repeats(_read(spark, base, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -69,3 +69,12 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     for k in range(min(width, len(words))):
         total = mix(total + words[k : k + runs]) + np.uint64(k + 1)
     return np.unique(total)
+
+
+def byte_string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """One fingerprint for each string of ``length`` bytes in ``data``, by where it starts."""
+    if len(data) < length:
+        return np.empty(0, dtype=np.uint64)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _UP.upto(len(data)), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * _DOWN.upto(len(data))[: len(data) - length + 1])
