@@ -22,8 +22,8 @@ LENGTH = 50
 SHORT = 16
 #: Strings that one row stands for at most; their marks fit into one 64-bit number.
 RUN = 63
-#: Words of 64 bits in the filter of anchors that several documents have; the size is the same for any corpus.
-FILTER_WORDS = 1 << 18
+#: Words of 64 bits in the filter of anchors that several documents have; it has 8 MB for any corpus.
+FILTER_WORDS = 1 << 20
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,13 +66,30 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
             .where("first < last and id = first").select("anchor").distinct())
 
 
-def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, id, row_key, start, strings): the bytes that each run of strings covers."""
+def anchor_filter(shared: DataFrame) -> np.ndarray:
+    """One bit for each group of hashes that holds a shared anchor, reduced in Spark to a fixed number of words."""
+    word, bit = F.pmod("anchor", F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(pmod(shiftright(anchor, 40), 64) as int))")
+    words = shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_WORDS, dtype=np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
+def _runs(docs: DataFrame, length: int, shared: DataFrame) -> DataFrame:
+    """(anchor, id, row_key, start, strings): the bytes that each run of strings covers.
+
+    Runs whose anchor only one document has are left out, but for a few that the filter can't tell.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(anchor_filter(shared))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 data = _bytes(batch.column("text")[i])
                 anchor, starts, counts = anchors(data, length)
+                hashes = anchor.view(np.int64)
+                met = np.flatnonzero((bits.value[hashes % FILTER_WORDS] >> ((hashes >> 40) % 64)) & 1)
+                anchor, starts, counts = anchor[met], starts[met], counts[met]
                 raw, n = data.tobytes(), len(anchor)
                 strings = [raw[a : a + c + length - 1] for a, c in zip(starts.tolist(), counts.tolist())]
                 yield pa.RecordBatch.from_arrays([
@@ -143,11 +160,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                      F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).alias("row_key"))
     named = docs.where("id is not null")
     shared = staged(shared_anchors(named, length), "anchors")
-    word, bit = F.pmod("anchor", F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(pmod(shiftright(anchor, 40), 64) as int))")
-    bits = shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    runs = (_runs(named, length).withColumns({"word": word, "bit": bit}).join(F.broadcast(bits), "word")
-            .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits"))
-    marks = staged(_repeats(runs, length).distinct().groupBy("row_key").agg(F.collect_list(F.struct("start", "marks")).alias("marks")), "marks")
+    marks = staged(_repeats(_runs(named, length, shared), length).distinct().groupBy("row_key").agg(F.collect_list(F.struct("start", "marks")).alias("marks")), "marks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
