@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.fixtures import GDP, GROWTH, empty, golden_records
+from tests.fixtures import EXP, IMP, GDP, GROWTH, empty, golden_records
 from yearpanel.operators import analytics, clean, series
 from yearpanel.plans import etl
 
@@ -99,3 +99,14 @@ def test_drop_missing_lets_a_first_null_hide_later_values(spark):
     recs = golden_records(spark, [(1, "CHN", GDP, 2023, None), (2, "CHN", GDP, 2023, 5.0)])
     assert clean.drop_missing(recs).count() == 0
     assert clean.dedup_first(recs).first().value == 5.0
+
+
+def test_trade_balance_lists_the_largest_surplus_first(spark):
+    rows = [(c, f"name of {c}", i, y, Decimal(v)) for c, i, y, v in [
+        ("AAA", EXP, 2023, "20.00"), ("AAA", IMP, 2023, "25.00"), ("BBB", EXP, 2023, "40.00"), ("BBB", IMP, 2023, "30.50"),
+        ("CCC", EXP, 2023, "12.00"), ("CCC", IMP, 2023, "11.00"), ("BBB", EXP, 2022, "90.00"), ("BBB", IMP, 2022, "10.00")]]
+    stored = spark.createDataFrame(rows, "country_code string, country_name string, indicator_code string, year int, value decimal(20,2)")
+    got = [(r["country_name"], r["trade_balance"]) for r in analytics.trade_balance(stored).collect()]
+    assert got == [("name of BBB", Decimal("9.50")), ("name of CCC", Decimal("1.00")), ("name of AAA", Decimal("-5.00"))]
+    history = {(r["country_code"], r["year"]): r["trade_balance"] for r in analytics.trade_balance_history(stored).collect()}
+    assert history[("BBB", 2022)] == Decimal("80.00") and len(history) == 4

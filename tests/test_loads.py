@@ -1,16 +1,18 @@
 """Upserts, ids, staged publishing and the batch load."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.fixtures import GDP, golden_records
+from yearpanel import schemas
 from yearpanel.operators import clean, storage
 from yearpanel.plans import backfill, etl
 from yearpanel.plans.store import TableStore, attach_panel, create_tables
-from yearpanel.plans.upsert import key_hash, resolve_new_ids, upsert
+from yearpanel.plans.upsert import key_hash, resolve_new_ids, upsert, upsert_with_ids
 from yearpanel.session import new_work_dir
 from yearpanel.sources import tables
 
@@ -175,3 +177,37 @@ def test_empty_extract_and_broken_rule_write_nothing(spark):
     with pytest.raises(clean.QualityCheckFailed):
         etl.EtlRun(spark, st, f"{w}/r2", TS1).run(early)
     assert st.last_commit_no() == commits
+
+
+def test_load_rules_hold_when_their_columns_are_not_read(spark):
+    row = ("AAA", "Aland", "X.Y", "Some indicator", 1999, 1.0)
+    rows = spark.createDataFrame([row], "country_code string, country_name string, indicator_code string, "
+                                        "indicator_name string, year int, value double")
+    with pytest.raises(Exception, match="year before the minimum"):
+        clean.enforce_quality(rows).count()
+
+
+def test_missing_stored_tables_are_created(spark):
+    base = new_work_dir(spark, "t-missing")
+    for name in ("stored_indicators", "stored_latest", "stored_summary"):
+        tables.read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{base}/{name}.parquet")
+    found = {r["table_name"]: (r["existed"], r["row_count"]) for r in create_tables(
+        attach_panel(spark, f"{base}/store", base)).collect()}
+    assert found["stored_yoy"] == (False, 0)
+    assert found["stored_latest"][0]
+
+
+def test_run_time_is_utc_whatever_the_local_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        empty = spark.createDataFrame([], schemas.STORED_LATEST)
+        rows = spark.createDataFrame([("AAA", "X.Y", 2020, None)], "country_code string, indicator_code string, "
+                                                                   "latest_year int, latest_value decimal(20,2)")
+        out = upsert_with_ids(empty, rows, ["country_code", "indicator_code"], ["latest_year"],
+                                     columns=schemas.STORED_LATEST.fieldNames(), run_ts=dt.datetime(2025, 1, 1, 12),
+                                     changed_ts_col="updated_at")
+        assert out.select(F.unix_timestamp("updated_at")).first()[0] == 1735732800
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -8,6 +8,7 @@ from tests.conftest import data_dir
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 from yearpanel import checksql
 from yearpanel.operators import pages
+from yearpanel.plans import jobs
 from yearpanel.plans.store import TableStore, attach_panel
 from yearpanel.session import new_work_dir
 from yearpanel.sources import tables
@@ -137,12 +138,52 @@ def test_replayed_micro_batch_is_harmless(spark):
     assert sorted(tuple(r) for r in store.read("stream_latest").collect()) == first
 
 
-def test_bounded_dedup_state_gives_the_same_records(spark, landed):
-    resp, parts = landed
-    w = new_work_dir(spark, "t-bounded")
-    folder, out, cp = f"{w}/landing", f"{w}/records", f"{w}/cp"
-    _land(spark, parts, folder)
-    landing._run(landing.flatten_landing(_stream(spark, folder), out, cp, copies_within="3650 days"))
-    got = spark.read.parquet(out).select(*landing.RECORD_COLUMNS)
-    want = pages.record_flatten(resp).select(*landing.RECORD_COLUMNS)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+def _latest(spark, store, folder, checkpoint, sink=None):
+    landing.run_to_end(landing.latest_values_stream(landing.landed_stream(spark, folder, 1)),
+                       sink or landing.latest_values_sink(store, "stream_latest", "latest"), checkpoint)
+    return sorted(tuple(r) for r in store.read("stream_latest").collect())
+
+
+def _latest_store(spark, root):
+    store = TableStore(spark, f"{root}/store", landing.run_metrics_tables(spark))
+    landing.ensure_stream_tables(store, ["stream_latest"])
+    return store
+
+
+def test_restart_after_a_crash_between_publishing_and_checkpoint(spark, landed):
+    _, parts = landed
+    w = new_work_dir(spark, "t-crash")
+    _land(spark, parts[:2], f"{w}/landing")
+    want = _latest(spark, _latest_store(spark, f"{w}/whole"), f"{w}/landing/*", f"{w}/whole-cp")
+    store = _latest_store(spark, w)
+    sink = landing.latest_values_sink(store, "stream_latest", "latest")
+
+    def crashing(batch, batch_id):
+        sink(batch, batch_id)
+        raise RuntimeError("stopped after publishing")
+
+    with pytest.raises(Exception, match="stopped after publishing"):
+        _latest(spark, store, f"{w}/landing/*", f"{w}/cp", crashing)
+    assert _latest(spark, store, f"{w}/landing/*", f"{w}/cp") == want
+
+
+def test_new_checkpoint_on_an_old_store_loses_nothing(spark, landed):
+    _, parts = landed
+    w = new_work_dir(spark, "t-new-checkpoint")
+    _land(spark, parts[:1], f"{w}/first")
+    _land(spark, parts[:2], f"{w}/all")
+    store = _latest_store(spark, w)
+    first = _latest(spark, store, f"{w}/first/*", f"{w}/cp-1")
+    both = _latest(spark, store, f"{w}/all/*", f"{w}/cp-2")
+    assert len(both) > len(first)
+    assert both == _latest(spark, _latest_store(spark, f"{w}/fresh"), f"{w}/all/*", f"{w}/cp-3")
+
+
+@pytest.mark.parametrize("job", ["stream_latest_values", "stream_run_metrics", "stream_flatten_landing"])
+def test_stream_jobs_read_a_table_of_several_files(spark, job):
+    w = new_work_dir(spark, "t-folder")
+    tables.api_responses(spark, data_dir("sf0.001")).repartition(3).write.parquet(f"{w}/api_responses.parquet")
+    run = getattr(jobs, job)
+    rows = lambda base: sorted(map(str, run(spark, base).collect()))
+    got = rows(w)
+    assert got and got == rows(data_dir("sf0.001"))

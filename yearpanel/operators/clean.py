@@ -112,17 +112,14 @@ def assert_quality(rows: DataFrame, min_year: int = config.MIN_YEAR) -> None:
 def enforce_quality(rows: DataFrame, min_year: int = config.MIN_YEAR) -> DataFrame:
     """Make the plan itself fail on a row that breaks a load rule.
 
-    The rules are folded into the key columns with ``raise_error``, so the
-    check costs no extra pass: any action that reads a bad row fails.
+    The rules form a filter that passes good rows and raises an error on others, so the
+    check costs no extra pass and holds whatever columns are read later, even for a count.
     """
     cc, y = F.col("country_code"), F.col("year")
-    return rows.withColumns({
-        "country_code": F.when(cc.isNull(), F.raise_error(F.lit("null country code in cleaned batch")))
-        .otherwise(cc),
-        "year": F.when(y.isNull(), F.raise_error(F.lit("null year in cleaned batch")))
-        .when(y < min_year, F.raise_error(F.concat(F.lit("year before the minimum: "), y.cast("string"))))
-        .otherwise(y),
-    })
+    broken = (F.when(cc.isNull(), F.lit("null country code in cleaned batch"))
+              .when(y.isNull(), F.lit("null year in cleaned batch"))
+              .when(y < min_year, F.concat(F.lit("year before the minimum: "), y.cast("string"))))
+    return rows.where(F.when(broken.isNull(), True).otherwise(F.raise_error(broken).cast("boolean")))
 
 
 def clean_observations(records: DataFrame, min_year: int = config.MIN_YEAR) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from yearpanel import config, schemas
 from yearpanel.functions import to_stored_decimal
 from yearpanel.operators import analytics, audits, clean, pages, series, storage
-from yearpanel.plans.store import TableStore
+from yearpanel.plans.store import TableStore, create_tables
 from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, upsert_with_ids
 
 K = list(config.SERIES_KEY)
@@ -42,7 +42,7 @@ class UnitFailed(RuntimeError):
 
 
 def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 # ---- batches in storage form ---------------------------------------------------------
@@ -209,7 +209,8 @@ class EtlRun:
                            f"summary {self.run_ts.isoformat()}")
 
     def run(self, responses: DataFrame, stop_after: str | None = None) -> DataFrame:
-        """Run every unit; ``stop_after`` ('facts' or 'latest') simulates a crash."""
+        """Run every unit, on new empty tables where some are missing; ``stop_after`` ('facts' or 'latest') simulates a crash."""
+        create_tables(self.store)
         rows, counts = self.extract(responses)
         self.facts_unit(rows)
         if stop_after == "facts":

@@ -542,14 +542,12 @@ def run_by_run_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- streams over the landing folder -------------------------------------------------------
-# The folder ``base`` is read as the landing zone; only its api_responses file
-# is picked up. Each job runs its stream until every landed file is processed.
-
-LANDED_FILE = "api_responses.parquet"
+# The table api_responses is read as the landing zone. Each job runs its stream until
+# every landed file is processed.
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
-    return landing.landed_stream(spark, base, LANDED_FILE)
+    return landing.landed_stream(spark, tables.table_path(base, "api_responses"))
 
 
 def stream_flatten_landing(spark: SparkSession, base: str) -> DataFrame:

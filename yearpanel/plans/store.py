@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,7 +88,7 @@ class TableStore:
     def publish(self, paths: dict[str, str], note: str = "") -> int:
         """Make the given versions current, all in one commit."""
         no = self.last_commit_no() + 1
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         rows = [(no, name, path, now, note) for name, path in sorted(paths.items())]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
@@ -127,12 +128,24 @@ class TableStore:
 
 
 def attach_panel(spark: SparkSession, root: str, base: str, names=schemas.STORED_TABLES) -> TableStore:
-    """A new store whose stored tables start as the Parquet tables under ``base``."""
+    """A new store whose stored tables start as the Parquet tables under ``base``, as far as they exist."""
     store = TableStore(spark, root)
-    store.attach({n: table_path(base, n) for n in names})
+    found = {n: table_path(base, n) for n in names if _is_there(spark, table_path(base, n))}
+    if found:
+        store.attach(found)
     return store
 
 
+def _is_there(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def create_tables(store: TableStore, names=schemas.STORED_TABLES) -> DataFrame:
     """Make sure the stored tables exist: create missing ones empty, leave others alone.
 

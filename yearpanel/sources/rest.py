@@ -93,9 +93,9 @@ def make_fetcher(transport: Transport, base_url: str, timeout: float, pause: flo
                 while page <= last:
                     url = page_url(base_url, r.country_code, r.indicator_code, r.start_year, r.end_year,
                                    r.per_page, page)
-                    fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    fetched = dt.datetime.now(dt.timezone.utc)
                     status, body, err = _fetch_one(transport, url, timeout)
-                    landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    landed = dt.datetime.now(dt.timezone.utc)
                     pages = announced_pages(body) if err is None else None
                     out.append((run_id, r.request_no, r.country_code, r.indicator_code, r.start_year, r.end_year,
                                 r.per_page, page, url, fetched, landed, status, body, err, pages))
@@ -164,9 +164,9 @@ def fetch_with_retries(pages: DataFrame, transport: Transport = urllib_transport
             for b in batches:
                 rows = []
                 for r in b.itertuples(index=False):
-                    fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    fetched = dt.datetime.now(dt.timezone.utc)
                     status, body, err = _fetch_one(transport, r.request_url, timeout)
-                    landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    landed = dt.datetime.now(dt.timezone.utc)
                     rows.append((r.run_id, r.request_no, r.country_code, r.indicator_code, r.start_year,
                                  r.end_year, r.per_page, r.page, r.request_url, fetched, landed, status, body, err,
                                  announced_pages(body) if err is None else None))

@@ -17,8 +17,9 @@ checkpoint folder, so a stop and restart neither loses nor repeats a file.
   stored tables of a ``TableStore`` and recomputes the latest and
   year-over-year rows of the touched series.
 
-Sinks that publish to the store record the micro-batch id in the commit note
-and skip a batch that was already published, so a replayed batch is harmless.
+Sinks that publish to the store record the query and the micro-batch in the commit
+note and don't publish a batch again, so a replayed batch is harmless. The query's id
+lives in its checkpoint: a new checkpoint on an old store starts its own count.
 """
 
 from __future__ import annotations
@@ -41,34 +42,30 @@ FACT_KEY = list(config.FACT_KEY)
 LATE_AFTER = dt.timedelta(hours=24)
 
 
-def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of pages, read with the declared schema."""
+def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing table, one Parquet file or a folder of them, as a stream of pages.
+
+    ``path`` may be a pattern. The last part of a plain path is made one, since a file stream
+    takes single files only by pattern.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if not any(c in path for c in "*?[{"):
+        path = f"{parent}/{{{name}}}"
     r = spark.readStream.schema(schemas.API_RESPONSES)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
-def state_partitions(spark: SparkSession, wanted: int | None = None) -> int:
-    """Partitions of a stream's state: at most two per core unless given.
+def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start a query; ``partitions`` of its state, or the session's shuffle partitions if not given.
 
-    The count is fixed when a query first starts and kept in its checkpoint;
-    more state partitions than cores only add per-partition commit work.
+    A query keeps the count it first started with in its checkpoint, so it should suit the
+    cluster at its largest.
     """
-    if wanted:
-        return wanted
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
-def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
-    """Start a query with its state partition count; the session setting is restored."""
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions(spark, partitions)))
+    spark.conf.set(key, str(partitions or before))
     try:
         return writer.start()
     finally:
@@ -86,25 +83,18 @@ def _run(q: StreamingQuery) -> None:
 RECORD_COLUMNS = ["response_id", "pos", "run_id", "country_code", "indicator_code", "year", "value", "extracted_at"]
 
 
-def distinct_pages(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """Pages of the stream with re-landed copies dropped.
+def distinct_pages(stream: DataFrame) -> DataFrame:
+    """Pages of the stream with re-landed copies dropped, however late a copy lands.
 
-    By default every response id seen is kept in the state store, which is
-    exact but grows with the landing history. Given ``copies_within`` (say
-    ``"30 days"``), the state is bounded by a watermark on ``landed_at``: a
-    copy landing later than that after its first copy is no longer recognised,
-    and a file whose pages carry a landing time older than the watermark is
-    treated as late and skipped, so the bound must exceed any landing delay.
+    Every response id seen is kept in the state store, eight bytes a page.
     """
-    if copies_within:
-        return stream.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(["response_id"])
     return stream.dropDuplicates(["response_id"])
 
 
 def flatten_landing(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                    copies_within: str | None = None, partitions: int | None = None) -> StreamingQuery:
+                    partitions: int | None = None) -> StreamingQuery:
     """Append every record of every distinct good page to ``out_path`` once."""
-    once = distinct_pages(stream, copies_within)
+    once = distinct_pages(stream)
     recs = pages.flatten_records(pages.classify_pages(once)).select(*RECORD_COLUMNS)
     w = (recs.writeStream.format("parquet").outputMode("append")
          .option("path", out_path).option("checkpointLocation", checkpoint))
@@ -126,8 +116,21 @@ def latest_values_stream(stream: DataFrame) -> DataFrame:
 LATEST_STREAM_SCHEMA = "country_code string, indicator_code string, latest_year int, latest_value double"
 
 
-def _already(store: TableStore, tag: str) -> bool:
-    return tag in store.notes()
+def _tag(name: str, batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch of one streaming query; the query's id is kept in its checkpoint."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "no query"
+    return f"{name} {query} batch {batch_id}"
+
+
+def _published(store: TableStore, tag: str, batch: DataFrame) -> bool:
+    """Whether an earlier attempt published this micro-batch.
+
+    It is still read to its end then: the query commits its state as the batch is read.
+    """
+    if tag not in store.notes():
+        return False
+    batch.write.format("noop").mode("overwrite").save()
+    return True
 
 
 def _materialize(store: TableStore, batch: DataFrame) -> DataFrame:
@@ -146,9 +149,10 @@ def latest_values_sink(store: TableStore, table: str, name: str):
     """foreachBatch function replacing the touched series' rows of ``table``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name} batch {batch_id}"
-        if _already(store, tag):
+        tag = _tag(name, batch, batch_id)
+        if _published(store, tag, batch):
             return
+        batch = _materialize(store, batch)
         old = store.read(table)
         out = old.join(batch.select(*K), K, "left_anti").unionByName(batch.select(*old.columns))
         store.publish({table: store.stage(table, out)}, tag)
@@ -158,9 +162,9 @@ def latest_values_sink(store: TableStore, table: str, name: str):
 
 # ---- run health -------------------------------------------------------------------------------
 
-def request_counts_stream(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+def request_counts_stream(stream: DataFrame) -> DataFrame:
     """Streaming aggregate of distinct pages per (run, request)."""
-    once = distinct_pages(stream, copies_within)
+    once = distinct_pages(stream)
     c = pages.classify_pages(once)
     nonnull = F.size(F.filter("items", lambda r: F.variant_get(r, "$.value", "double").isNotNull()))
     per_page = c.select(
@@ -189,8 +193,8 @@ def roll_up_runs(requests: DataFrame) -> DataFrame:
 
 def run_metrics_sink(store: TableStore, name: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name} batch {batch_id}"
-        if _already(store, tag):
+        tag = _tag(name, batch, batch_id)
+        if _published(store, tag, batch):
             return
         batch = _materialize(store, batch)
         req_old = store.read("stream_requests")
@@ -258,10 +262,10 @@ def refresh_batch(store: TableStore, batch: DataFrame, processed_at: dt.datetime
 
 def refresh_sink(store: TableStore, name: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name} batch {batch_id}"
-        if _already(store, tag):
+        tag = _tag(name, batch, batch_id)
+        if _published(store, tag, batch):
             return
-        processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        processed_at = dt.datetime.now(dt.timezone.utc)
         refresh_batch(store, _materialize(store, batch), processed_at, tag)
 
     return apply
