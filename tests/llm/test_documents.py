@@ -6,12 +6,14 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from yearpanel.llm import bpe, jaccard_join, mixing, quality, queries, repeated_spans, secrets, sharding, token_counts
+from yearpanel.llm.suffix_order import suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, signature string"
 
@@ -143,6 +145,23 @@ def test_tokens_match_the_libraries(docs, none):
     assert bpe.encode(none, ranks).count() == 0
 
 
+def test_suffix_array_is_the_sorted_order():
+    rng = random.Random(11)
+    texts = [b"", b"a", b"aaaa", b"banana", b"abababab", bytes(range(256)), b"\x00\xff" * 20]
+    texts += [bytes(rng.randrange(k) for _ in range(rng.randrange(60))) for k in (1, 2, 3, 250) for _ in range(200)]
+    for data in texts:
+        assert suffix_array(data).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
+
+
+def test_first_owners_are_the_smallest_ids():
+    rng = random.Random(12)
+    texts = [bytes(rng.choice(b"ab") for _ in range(rng.randrange(5, 30))) for _ in range(80)]
+    ids = np.array([rng.randrange(50) for _ in texts])
+    strings = [(t[k : k + 5], i) for t, i in zip(texts, ids) for k in range(len(t) - 4)]
+    want = [min(i for other, i in strings if other == x) for x, _ in strings]
+    assert repeated_spans.first_owners(texts, ids, 5).tolist() == want
+
+
 def test_repeated_strings_are_cut_as_by_brute_force(spark, docs, none):
     named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = sorted((r.doc_id, (r.text or "").encode()) for r in named.collect())

@@ -2,7 +2,8 @@
 
 Every 50-byte string of a text gets an anchor, the smallest hash of the short strings inside it, so
 equal strings have equal anchors wherever they stand. Neighbouring strings mostly share theirs. Only
-strings whose anchor occurs in several documents are compared, each group of one anchor on its own.
+strings whose anchor occurs in several documents are compared: Spark brings those of one anchor to
+one task, which orders them in a suffix array built by Lyndon grouping.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel.llm.staging import staged
-from yearpanel.llm.words import byte_string_hashes, mix
+from yearpanel.llm.suffix_order import suffix_array
+from yearpanel.llm.words import byte_string_hashes
 
 LENGTH = 50
 #: Bytes of the short strings whose hashes compete to be the anchor.
@@ -24,6 +26,8 @@ SHORT = 16
 RUN = 63
 #: Words of 64 bits in the filter of anchors that several documents have; it has 8 MB for any corpus.
 FILTER_WORDS = 1 << 20
+#: Runs of strings that share a suffix array; more only if one anchor has more.
+SORTED_TOGETHER = 500
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,40 +104,76 @@ def _runs(docs: DataFrame, length: int, shared: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, id long, row_key long, start int, strings binary")
 
 
+def first_owners(strings: list[bytes], ids: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Smallest id that has each ``length``-byte string of ``strings``, in order of string and start.
+
+    A suffix array of all strings together brings equal ones side by side. The joint between two
+    strings is a byte that UTF-8 never has.
+    """
+    data = b"\xff".join(strings)
+    counts = np.array([len(x) - length + 1 for x in strings])
+    owner = np.repeat(np.arange(len(strings)), counts)
+    starts = np.arange(len(owner)) + owner * length
+    number = np.full(len(data), -1)
+    number[starts] = np.arange(len(starts))
+    order = number[suffix_array(data)]
+    order = order[order >= 0]
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), length)[starts[order]]
+    new = np.concatenate(([True], (windows[1:] != windows[:-1]).any(axis=1)))
+    least = np.minimum.reduceat(ids[owner[order]], np.flatnonzero(new))
+    first = np.empty(len(order), dtype=np.int64)
+    first[order] = least[np.cumsum(new) - 1]
+    return first
+
+
 def _repeats(runs: DataFrame, length: int) -> DataFrame:
     """(row_key, start, marks): bit k is set if the string at start + k also starts in a smaller id.
 
-    Rows come sorted by anchor and id, so the first row that has a string has its smallest id. What a
-    batch leaves open, the strings of its last anchor, is carried to the next one.
+    Rows come sorted by anchor and id, so the first row with certain bytes has their smallest id, and
+    later rows with the same bytes add nothing to compare. An anchor whose rows all have the same
+    bytes needs no suffix array. What a batch leaves open, the different bytes under its last anchor,
+    is carried to the next one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_anchor, open_keys, open_ids = None, np.empty(0, np.uint64), np.empty(0, np.int64)
+        last_anchor, carried = None, {}
         for batch in batches:
             if not len(batch):
                 continue
             anchor, ids = batch.column("anchor").to_numpy(), batch.column("id").to_numpy()
-            strings = batch.column("strings")
-            sizes = np.array([len(x.as_buffer()) for x in strings])
-            hashes = byte_string_hashes(np.frombuffer(b"".join(x.as_py() for x in strings), dtype=np.uint8), length)
-            counts = sizes - length + 1
-            row = np.repeat(np.arange(len(batch)), counts)
-            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            keys = mix(hashes[np.repeat(np.cumsum(sizes) - sizes, counts) + place] ^ anchor.view(np.uint64)[row])
-            if open_anchor != anchor[0]:
-                open_keys, open_ids = open_keys[:0], open_ids[:0]
-            _, first, inverse = np.unique(np.concatenate((open_keys, keys)), return_index=True, return_inverse=True)
-            all_ids = np.concatenate((open_ids, ids[row]))
-            repeated = all_ids[first][inverse][len(open_keys):] < ids[row]
-            marks = np.bincount(row[repeated], minlength=len(batch))
-            if marks.any():
+            if last_anchor != anchor[0]:
+                carried = {}
+            known = {text: k for k, text in enumerate(carried)}
+            least, anchors_of = list(carried.values()), [anchor[0]] * len(carried)
+            which = np.empty(len(batch), dtype=np.int64)
+            for row, text in enumerate(batch.column("strings").to_pylist()):
+                k = which[row] = known.setdefault(text, len(known))
+                if k == len(least):
+                    least.append(ids[row])
+                    anchors_of.append(anchor[row])
+            texts, least, anchors_of = list(known), np.array(least), np.array(anchors_of)
+            counts = np.array([len(x) - length + 1 for x in texts])
+            offsets = np.cumsum(counts) - counts
+            first = np.repeat(least, counts)
+            bounds = np.append(np.flatnonzero(np.concatenate(([True], anchors_of[1:] != anchors_of[:-1]))), len(texts))
+            group: list[int] = []
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if b - a > 1:
+                    group.extend(range(a, b))
+                if group and (len(group) >= SORTED_TOGETHER or b == len(texts)):
+                    places = np.concatenate([np.arange(offsets[k], offsets[k] + counts[k]) for k in group])
+                    first[places] = first_owners([texts[k] for k in group], least[group], length)
+                    group = []
+            row = np.repeat(np.arange(len(batch)), counts[which])
+            place = np.arange(len(row)) - np.repeat(np.cumsum(counts[which]) - counts[which], counts[which])
+            repeated = first[offsets[which][row] + place] < ids[row]
+            if repeated.any():
                 bits = np.zeros(len(batch), dtype=np.uint64)
                 np.bitwise_or.at(bits, row[repeated], np.uint64(1) << place[repeated].astype(np.uint64))
-                kept = np.flatnonzero(marks)
-                yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(kept)), batch.column("start").take(pa.array(kept)),
-                                                  pa.array(bits[kept].view(np.int64))], names=["row_key", "start", "marks"])
-            last = np.concatenate((np.full(len(open_keys), anchor[0]), anchor[row]))[first] == anchor[-1]
-            open_anchor = anchor[-1]
-            open_keys, open_ids = np.concatenate((open_keys, keys))[first[last]], all_ids[first[last]]
+                kept = pa.array(np.flatnonzero(bits))
+                yield pa.RecordBatch.from_arrays([batch.column("row_key").take(kept), batch.column("start").take(kept),
+                                                  pa.array(bits[bits > 0].view(np.int64))], names=["row_key", "start", "marks"])
+            last_anchor = anchor[-1]
+            carried = {texts[k]: least[k] for k in np.flatnonzero(anchors_of == last_anchor)}
 
     return (runs.repartition("anchor").sortWithinPartitions("anchor", "id")
             .mapInArrow(run, "row_key long, start int, marks long"))
@@ -154,7 +194,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Texts are taken as UTF-8 and judged as they came in, not by what is left of others. Returns (id,
     n_bytes, n_removed, n_spans, kept), one row for each row of ``df``; ``kept`` holds the remaining
     bytes. A null text is empty. Rows without an id keep their text and take nothing from others;
-    rows that repeat an id take nothing from each other. Strings are compared by 64-bit fingerprints.
+    rows that repeat an id take nothing from each other.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                      F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).alias("row_key"))
