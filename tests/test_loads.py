@@ -130,34 +130,35 @@ def test_create_tables_only_creates_missing(spark):
 
 
 @pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
-def test_backfill_equals_loading_runs_one_by_one(spark, tables_dir):
-    """The set-based replay gives the latest table of applying every run in order."""
+def test_replay_equals_loading_runs_one_by_one(spark, tables_dir):
+    """All four tables, also when the first page of a run timed out before any other run began."""
     base = data_dir(tables_dir)
-    responses = tables.api_responses(spark, base).cache()
+    responses = tables.api_responses(spark, base)
+    last = responses.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy(F.desc("t")).first().run_id
+    timeout = responses.where(F.col("run_id") == last).limit(1).withColumns({
+        "response_id": F.lit(-1).cast("long"), "fetched_at": F.lit(dt.datetime(2020, 1, 1)), "error": F.lit("made-up timeout"),
+        "http_status": F.lit(None).cast("int"), "body": F.lit(None).cast("string")})
+    responses = responses.unionByName(timeout).cache()
     runs = [r.run_id for r in responses.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy("t").collect()]
+    assert runs[0] == last
     w = new_work_dir(spark, "t-replay")
     st = attach_panel(spark, f"{w}/store", base)
     for i, run_id in enumerate(runs):
         etl.EtlRun(spark, st, f"{w}/r{i}", TS1).run(responses.where(F.col("run_id") == run_id))
-    expected = _rows(st.read("stored_latest"), drop=("id", "updated_at"))
-    from yearpanel.operators import pages
-    got = backfill.backfill_latest(pages.records_for_first_arrival(responses),
-                                   tables.read_table(spark, base, "stored_latest"))
-    assert _rows(got, drop=("id", "updated_at")) == expected
-    assert got.select("id").distinct().count() == got.count()
+    other = attach_panel(spark, f"{w}/store-2", base)
+    backfill.replay_runs(other, responses, f"{w}/all", TS1)
+    for name in ("stored_indicators", "stored_latest", "stored_yoy", "stored_summary"):
+        got = other.read(name)
+        assert _rows(got, drop=("id", "updated_at")) == _rows(st.read(name), drop=("id", "updated_at")), name
+        assert got.select("id").distinct().count() == got.count()
     responses.unpersist()
 
 
-def test_broadcast_and_shuffle_upserts_agree(spark):
-    base = data_dir("sf0.001")
-    target = tables.stored_indicators(spark, base)
-    rows = clean.clean_observations(golden_records(spark)).unionByName(
-        target.limit(20).select(*[c for c in clean.CLEAN_COLUMNS]).withColumn("value", F.lit(1.5)))
-    out = {}
-    for limit in (0, 10 ** 6):
-        res = etl.upsert_observations(target, rows, TS1, broadcast_rows=limit)
-        out[limit] = _rows(res)
-    assert out[0] == out[10 ** 6]
+def test_upsert_inserts_keys_with_a_null_part(spark):
+    target = spark.createDataFrame([(1, "a", 10)], "id long, k string, v int")
+    batch = spark.createDataFrame([(None, 5), ("a", 11)], "k string, v int")
+    out = {r.k: r for r in upsert_with_ids(target, batch, ["k"], ["v"], columns=["id", "k", "v"]).collect()}
+    assert tuple(out["a"]) == (1, "a", 11) and out[None].v == 5 and out[None].id is not None
 
 
 def test_empty_extract_and_broken_rule_write_nothing(spark):

@@ -26,7 +26,7 @@ from yearpanel import config, schemas
 from yearpanel.functions import to_stored_decimal
 from yearpanel.operators import analytics, audits, clean, pages, series, storage
 from yearpanel.plans.store import TableStore, create_tables
-from yearpanel.plans.upsert import BROADCAST_BATCH_ROWS, upsert_with_ids
+from yearpanel.plans.upsert import upsert_with_ids
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -74,31 +74,26 @@ def yoy_violations(clean_rows: DataFrame) -> int:
 
 # ---- the four upserts ----------------------------------------------------------------
 
-def upsert_observations(target: DataFrame, clean_rows: DataFrame, run_ts: dt.datetime,
-                        broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
-    """Insert new keys; on existing keys change only value and extracted_at.
-
-    A batch of at most ``broadcast_rows`` rows is broadcast so the stored rows
-    are not shuffled; a larger one meets the table in a full outer join.
-    """
+def upsert_observations(target: DataFrame, clean_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Insert new keys; on existing keys change only value and extracted_at."""
     return upsert_with_ids(target, facts_batch(clean_rows), FACT_KEY, ["value", "extracted_at"],
-                           columns=FACT_COLUMNS, run_ts=run_ts, insert_ts_cols=["loaded_at"],
-                           broadcast_rows=broadcast_rows)
+                           columns=FACT_COLUMNS, run_ts=run_ts, insert_ts_cols=["loaded_at"])
 
 
-def upsert_latest(target: DataFrame, clean_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The batch's latest value per series overwrites the stored one, even if older."""
-    return upsert_with_ids(target, latest_batch(clean_rows), K, ["latest_year", "latest_value"],
+def upsert_latest(target: DataFrame, latest: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The latest value of each series in ``latest_batch`` overwrites the stored one, even if older."""
+    return upsert_with_ids(target, latest, K, ["latest_year", "latest_value"],
                            columns=LATEST_COLUMNS, run_ts=run_ts, changed_ts_col="updated_at")
 
 
-def upsert_yoy(target: DataFrame, clean_rows: DataFrame) -> DataFrame:
-    return upsert_with_ids(target, yoy_batch(clean_rows), FACT_KEY, ["value", "yoy_change"], columns=YOY_COLUMNS)
+def upsert_yoy(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes of ``yoy_batch`` overwrite the stored ones."""
+    return upsert_with_ids(target, changes, FACT_KEY, ["value", "yoy_change"], columns=YOY_COLUMNS)
 
 
-def upsert_summary(target: DataFrame, facts: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def upsert_summary(target: DataFrame, summary: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Fresh per-country summaries: the four measures change, the stored name stays."""
-    return upsert_with_ids(target, analytics.country_summary(facts), ["country_code"], SUMMARY_MEASURES,
+    return upsert_with_ids(target, summary, ["country_code"], SUMMARY_MEASURES,
                            columns=SUMMARY_COLUMNS, run_ts=run_ts, changed_ts_col="updated_at")
 
 
@@ -195,16 +190,17 @@ class EtlRun:
 
     def latest_yoy_unit(self, rows: DataFrame) -> None:
         check_latest_yoy(rows)
-        latest = upsert_latest(self.store.read("stored_latest"), rows, self.run_ts)
-        yoy = upsert_yoy(self.store.read("stored_yoy"), rows)
+        latest = upsert_latest(self.store.read("stored_latest"), self._write("latest", latest_batch(rows)), self.run_ts)
+        yoy = upsert_yoy(self.store.read("stored_yoy"), self._write("yoy", yoy_batch(rows)))
         paths = {"stored_latest": self.store.stage("stored_latest", latest),
                  "stored_yoy": self.store.stage("stored_yoy", yoy)}
         self.store.publish(paths, f"latest+yoy {self.run_ts.isoformat()}")
 
     def summary_unit(self) -> None:
         facts = self.store.read("stored_indicators")
-        check_summary(analytics.country_summary(facts))
-        out = upsert_summary(self.store.read("stored_summary"), facts, self.run_ts)
+        fresh = self._write("summary", analytics.country_summary(facts))
+        check_summary(fresh)
+        out = upsert_summary(self.store.read("stored_summary"), fresh, self.run_ts)
         self.store.publish({"stored_summary": self.store.stage("stored_summary", out)},
                            f"summary {self.run_ts.isoformat()}")
 

@@ -537,8 +537,9 @@ def etl_rerun_after_failure(spark: SparkSession, base: str) -> DataFrame:
 
 def run_by_run_backfill(spark: SparkSession, base: str) -> DataFrame:
     """The latest table after replaying every landed run in fetch order."""
-    records = pages.records_for_first_arrival(_responses(spark, base))
-    return backfill.backfill_latest(records, tables.read_table(spark, base, "stored_latest"))
+    store, work = _store(spark, base, "replay")
+    backfill.replay_runs(store, _responses(spark, base), work)
+    return store.read("stored_latest")
 
 
 # ---- streams over the landing folder -------------------------------------------------------
