@@ -4,9 +4,9 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from yearpanel.operators import pages
+from yearpanel.plans.etl import EtlRun
+from yearpanel.plans.store import TableStore
 from yearpanel.sources import jdbc, rest
 
 BASE = "https://source.invalid/v2"
@@ -22,41 +22,53 @@ def _page(country, indicator, page, pages_total, years):
 
 
 class FlakySource:
-    """Two pages for every request; page 2 of AAA times out on its first call.
+    """Two pages for every request; the given pages time out on their first call.
 
-    Tasks run in separate Python workers, so the first call is remembered in a
-    marker file rather than in the object.
+    Tasks run in separate Python workers, so calls are remembered in marker files rather than in the
+    object.
     """
 
-    def __init__(self, marker_dir):
-        self.marker = os.path.join(marker_dir, "first-call-done")
+    def __init__(self, marker_dir, failing):
+        self.dir, self.failing = marker_dir, failing
 
     def __call__(self, url, timeout):
         country = url.split("/country/")[1].split("/")[0]
         indicator = url.split("/indicator/")[1].split("?")[0]
-        page = int(url.rsplit("page=", 1)[1])
-        if country == "AAA" and page == 2 and not os.path.exists(self.marker):
-            open(self.marker, "w").close()
+        page = int(url.rsplit("&page=", 1)[1])
+        marker = os.path.join(self.dir, f"{country}-{page}")
+        if (country, page) in self.failing and not os.path.exists(marker):
+            open(marker, "w").close()
             raise TimeoutError("no answer within the timeout")
         years = [2020, 2021] if page == 1 else [2022]
         return 200, _page(country, indicator, page, 2, years)
 
 
-def test_fetch_follows_pages_and_retries(spark):
+def test_each_page_comes_back_once_whatever_failed_first(spark):
+    """Page 1 of AAA fails first, so its page 2 is unknown; the failed page 2 of BBB has landed twice."""
     req = spark.createDataFrame([(1, "AAA", "X.Y", 2020, 2022), (2, "BBB", "X.Y", 2020, 2022)],
                                 "request_no int, country_code string, indicator_code string, start_year int, end_year int")
-    source = FlakySource(tempfile.mkdtemp(prefix="flaky-", dir="/tmp"))
-    got = rest.api_fetch(req, BASE, transport=source, run_id=7, per_page=2, rate_per_second=0, parallelism=1)
-    got = got.cache()
-    assert got.count() == 4
-    assert got.where(F.col("error").isNotNull()).count() == 1
-    landed = rest.number_pages(got)
-    again = rest.fetch_with_retries(landed, transport=source, rate_per_second=0, parallelism=1)
-    assert again.count() == 4
-    assert rest.failed_pages(again).count() == 0
-    recs = pages.record_flatten(rest.number_pages(again.drop("response_id")))
-    assert recs.count() == 6
-    assert sorted(r.year for r in recs.where("country_code = 'AAA'").collect()) == [2020, 2021, 2022]
+    work = tempfile.mkdtemp(prefix="flaky-")
+    source = FlakySource(work, {("AAA", 1), ("BBB", 2)})
+    landed = rest.land(rest.api_fetch(req, BASE, transport=source, run_id=7, per_page=2, rate_per_second=1000, parallelism=2), f"{work}/landed")
+    assert landed.count() == 3 and rest.failed_pages(landed).count() == 2
+    twice = landed.unionByName(rest.failed_pages(landed))
+    whole = rest.fetch_with_retries(twice, f"{work}/rounds", transport=source, rate_per_second=1000, parallelism=2)
+    assert sorted((r.country_code, r.page) for r in whole.collect()) == [("AAA", 1), ("AAA", 2), ("BBB", 1), ("BBB", 2)]
+    assert rest.failed_pages(whole).count() == 0 and whole.select("response_id").distinct().count() == 4
+    assert sorted((r.country_code, r.year) for r in pages.record_flatten(whole).collect()) == [
+        (c, y) for c in ("AAA", "BBB") for y in (2020, 2021, 2022)]
+
+
+def test_fetched_pages_load_into_new_tables(spark):
+    """From the fetch to the four stored tables, none of which exists at the start."""
+    req = spark.createDataFrame([(1, "AAA", "X.Y", 2020, 2022)],
+                                "request_no int, country_code string, indicator_code string, start_year int, end_year int")
+    work = tempfile.mkdtemp(prefix="fetched-")
+    fetched = rest.api_fetch(req, BASE, transport=FlakySource(work, set()), per_page=2, rate_per_second=1000, parallelism=1)
+    store = TableStore(spark, f"{work}/store")
+    counts = EtlRun(spark, store, f"{work}/run").run(rest.land(fetched, f"{work}/landed")).first()
+    assert (counts.pages, counts.rows_loaded) == (2, 3)
+    assert store.read("stored_indicators").count() == 3 and store.read("stored_summary").count() == 1
 
 
 def test_upsert_statements():

@@ -4,29 +4,28 @@ The request table (one row per economy and indicator with its year range) is
 spread over a bounded number of partitions and fetched with ``mapInPandas``:
 each task walks its requests page by page, sleeping between calls so that the
 whole job stays within the source's rate budget, and yields one row per page
-answer with its status, body or error. Nothing is parsed here; the landed
-answers are the input of the page jobs, so a fetch is done once and never
-repeated by later actions.
+answer with its status, body or error. ``land`` writes the answers, which are
+the input of the page jobs and of the batch load.
 
-``fetch_with_retries`` re-fetches only the pages that failed, in rounds, up to
-a retry limit. The HTTP client is injectable (``transport``); the default uses
-the standard library and a timeout.
+``fetch_with_retries`` asks again for the pages that failed, and for those that
+a recovered page announces, in rounds, up to a retry limit. The HTTP client is
+injectable (``transport``); the default uses the standard library and a timeout.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import sys
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel import schemas
@@ -35,6 +34,10 @@ PAGE_SCHEMA = ("run_id bigint, request_no int, country_code string, indicator_co
                "end_year int, per_page int, page int, request_url string, fetched_at timestamp, "
                "landed_at timestamp, http_status int, body string, error string, pages int")
 
+PAGE_KEY = ["run_id", "request_no", "page"]
+#: What must be known of a page to ask for it.
+ASKED = [*PAGE_KEY, "country_code", "indicator_code", "start_year", "end_year", "per_page", "request_url"]
+
 # A transport takes (url, timeout seconds) and returns (http status, body text);
 # it raises on a network failure or timeout.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -58,11 +61,6 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
         return e.code, e.read().decode("utf-8", errors="replace")
 
 
-def page_url(base_url: str, country: str, indicator: str, start: int, end: int, per_page: int, page: int) -> str:
-    q = urllib.parse.urlencode({"format": "json", "date": f"{start}:{end}", "per_page": per_page, "page": page})
-    return f"{base_url.rstrip('/')}/country/{country}/indicator/{indicator}?{q}"
-
-
 def announced_pages(body: str | None) -> int | None:
     """The ``pages`` count of element 0 of a good answer, else None."""
     try:
@@ -81,104 +79,112 @@ def _fetch_one(transport: Transport, url: str, timeout: float) -> tuple[int | No
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def make_fetcher(transport: Transport, base_url: str, timeout: float, pause: float, run_id: int,
-                 all_pages: bool = True):
-    """The per-partition function of ``mapInPandas`` for a request table."""
+def make_fetcher(transport: Transport, timeout: float, pause: float, follow: bool):
+    """The per-partition function of ``mapInPandas`` for a table of pages to ask for.
 
+    With ``follow``, a page's answer that announces more pages has them fetched too. Each request's
+    answers are passed on as soon as it is done, so a task holds those of one request only.
+    """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for req in batches:
-            out = []
-            for r in req.itertuples(index=False):
-                page, last = 1, 1
+        for asked in batches:
+            for r in asked.itertuples(index=False):
+                out, page, last = [], r.page, r.page
                 while page <= last:
-                    url = page_url(base_url, r.country_code, r.indicator_code, r.start_year, r.end_year,
-                                   r.per_page, page)
+                    url = r.request_url if page == r.page else numbered_url(r.request_url, page)
                     fetched = dt.datetime.now(dt.timezone.utc)
                     status, body, err = _fetch_one(transport, url, timeout)
                     landed = dt.datetime.now(dt.timezone.utc)
                     pages = announced_pages(body) if err is None else None
-                    out.append((run_id, r.request_no, r.country_code, r.indicator_code, r.start_year, r.end_year,
+                    out.append((r.run_id, r.request_no, r.country_code, r.indicator_code, r.start_year, r.end_year,
                                 r.per_page, page, url, fetched, landed, status, body, err, pages))
-                    if pause:
-                        time.sleep(pause)
-                    if all_pages and pages:
+                    time.sleep(pause)
+                    if follow and pages:
                         last = pages
                     page += 1
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
 
     return fetch
 
 
-def api_fetch(requests: DataFrame, base_url: str, transport: Transport = urllib_transport, run_id: int = 0, per_page: int = 500, timeout: float = 10.0, rate_per_second: float = 2.0,
-              parallelism: int = 4) -> DataFrame:
+def numbered_url(url: str, page: int) -> str:
+    """The address of another page of the same request."""
+    return f"{re.sub(r'[?&]page=[0-9]+', '', url)}&page={page}"
+
+
+def _ask(pages: DataFrame, transport: Transport, timeout: float, rate_per_second: float, parallelism: int,
+         follow: bool) -> DataFrame:
+    """Fetch a table of pages with ``parallelism`` tasks that share the rate budget."""
+    if rate_per_second <= 0:
+        raise ValueError("rate_per_second must be above zero")
+    ship_by_value(sys.modules[__name__])
+    fetcher = make_fetcher(transport, timeout, parallelism / rate_per_second, follow)
+    return pages.select(*ASKED).repartition(parallelism, "run_id", "request_no", "page").mapInPandas(fetcher, PAGE_SCHEMA)
+
+
+def api_fetch(requests: DataFrame, base_url: str, transport: Transport = urllib_transport, run_id: int = 0, per_page: int = 500,
+              timeout: float = 10.0, rate_per_second: float = 2.0, parallelism: int = 4) -> DataFrame:
     """Fetch every page of every request from ``base_url``; one row per page answer.
 
     ``parallelism`` tasks share the rate budget, each pausing
-    ``parallelism / rate_per_second`` seconds between calls.
+    ``parallelism / rate_per_second`` seconds between calls. Every action on the result fetches
+    again, so pass it to ``land`` and go on from there.
     """
-    ship_by_value(sys.modules[__name__])
-    pause = parallelism / rate_per_second if rate_per_second else 0.0
-    req = requests.select("request_no", "country_code", "indicator_code", "start_year", "end_year",
-                          F.lit(per_page).cast("int").alias("per_page")).repartition(parallelism, "request_no")
-    return req.mapInPandas(make_fetcher(transport, base_url, timeout, pause, run_id), PAGE_SCHEMA)
+    first = F.concat(F.lit(f"{base_url.rstrip('/')}/country/"), "country_code", F.lit("/indicator/"), "indicator_code",
+                     F.lit("?format=json&date="), "start_year", F.lit(":"), "end_year", F.lit(f"&per_page={per_page}&page=1"))
+    asked = requests.withColumns({"run_id": F.lit(run_id).cast("long"), "per_page": F.lit(per_page), "page": F.lit(1), "request_url": first})
+    return _ask(asked, transport, timeout, rate_per_second, parallelism, follow=True)
+
 
+def land(answers: DataFrame, folder: str, first_response_id: int = 1) -> DataFrame:
+    """Write fetched answers to the new ``folder`` as landed pages, each with its own response id, and read them back."""
+    numbered = answers.withColumn("response_id", F.lit(first_response_id) + F.monotonically_increasing_id())
+    numbered.select(*schemas.API_RESPONSES.fieldNames()).write.parquet(folder)
+    return answers.sparkSession.read.schema(schemas.API_RESPONSES).parquet(folder)
 
-def number_pages(pages: DataFrame, first_response_id: int = 1) -> DataFrame:
-    """Give landed pages a response id, unique within the run, in the landing schema."""
-    rid = F.lit(first_response_id) + F.xxhash64("run_id", "request_no", "page", "fetched_at").bitwiseAND(
-        F.lit(0x7FFFFFFFFFFF))
-    return pages.withColumn("response_id", rid).select(*schemas.API_RESPONSES.fieldNames())
+
+def _good(pages: DataFrame) -> DataFrame:
+    """Pages with ``good``, whether their answer is whole, and ``announced``, the page count it names."""
+    doc = F.try_parse_json("body")
+    parts = F.try_variant_get(doc, "$", "array<variant>")
+    good = F.col("http_status").between(200, 299) & (F.size(parts) >= 2)
+    return pages.withColumns({"good": F.coalesce(good, F.lit(False)), "announced": F.try_variant_get(doc, "$[0].pages", "int")})
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
     """Pages whose answer lost data: no status, a non-2xx status or an unreadable body."""
-    doc = F.try_parse_json("body")
-    arr = F.try_variant_get(doc, "$", "array<variant>")
-    bad = (F.col("http_status").isNull() | ~F.col("http_status").between(200, 299) | doc.isNull()
-           | arr.isNull() | (F.size(arr) < 2))
-    return pages.where(bad)
-
-
-def fetch_with_retries(pages: DataFrame, transport: Transport = urllib_transport, max_rounds: int = 3,
-                       timeout: float = 10.0, rate_per_second: float = 2.0, parallelism: int = 4,
-                       work_dir: str | None = None) -> DataFrame:
-    """Retry the failed pages of a landed fetch in rounds until none fail or the limit is hit.
-
-    Each round re-fetches exactly the failed (run, request, page) URLs; the
-    answers replace the failed pages. Returns all pages in the landing schema,
-    the last answer for each (run, request, page); re-fetched pages get new
-    response ids. Rounds are written to ``work_dir`` when given,
-    which cuts the lineage so earlier rounds are never fetched again.
+    return _good(pages).where(~F.col("good")).drop("good", "announced")
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Pages to ask for: those that only failed, and those that a good page announces but nobody asked for."""
+    known = _good(pages).select(*ASKED, "good", "announced")
+    others = [c for c in ASKED if c not in PAGE_KEY]
+    failed = (known.groupBy(*PAGE_KEY).agg(F.bool_or("good").alias("good"), F.min(F.struct(*others)).alias("request"))
+              .where(~F.col("good")).select(*PAGE_KEY, "request.*"))
+    requests = (known.groupBy("run_id", "request_no").agg(F.max(F.when(F.col("good"), F.col("announced"))).alias("last"),
+                                                         F.min(F.struct(*others)).alias("request")).where("last > 1"))
+    url = F.concat(F.regexp_replace("request_url", "[?&]page=[0-9]+", ""), F.lit("&page="), "page")
+    unasked = (requests.select("run_id", "request_no", F.explode(F.sequence(F.lit(1), "last")).alias("page"), "request.*")
+               .withColumn("request_url", url).join(known.select(*PAGE_KEY), PAGE_KEY, "left_anti"))
+    return failed.select(*ASKED).unionByName(unasked.select(*ASKED))
+
+
+def fetch_with_retries(pages: DataFrame, work_dir: str, transport: Transport = urllib_transport, max_rounds: int = 3,
+                       timeout: float = 10.0, rate_per_second: float = 2.0, parallelism: int = 4) -> DataFrame:
+    """Complete a landed fetch in rounds until no page is missing or the limit is hit.
+
+    Each round asks for the pages that failed and for those that a good page announces but that were
+    never asked for, such as the later pages of a first page that has just succeeded. Its answers land
+    in ``work_dir``, so they are fetched once. Returns one row for each (run, request, page) in the
+    landing schema: the newest good answer, or the newest failure if there is none.
     """
-    ship_by_value(sys.modules[__name__])
-    key = ["run_id", "request_no", "page"]
-    cur = pages
-    for rnd in range(1, max_rounds + 1):
-        bad = failed_pages(cur).select(*key, "country_code", "indicator_code", "start_year", "end_year",
-                                       "per_page", "request_url")
-        if bad.isEmpty():
+    landed = pages.select(*schemas.API_RESPONSES.fieldNames())
+    for number in range(1, max_rounds + 1):
+        missing = missing_pages(landed)
+        if missing.isEmpty():
             break
-        pause = parallelism / rate_per_second if rate_per_second else 0.0
-
-        def refetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                rows = []
-                for r in b.itertuples(index=False):
-                    fetched = dt.datetime.now(dt.timezone.utc)
-                    status, body, err = _fetch_one(transport, r.request_url, timeout)
-                    landed = dt.datetime.now(dt.timezone.utc)
-                    rows.append((r.run_id, r.request_no, r.country_code, r.indicator_code, r.start_year,
-                                 r.end_year, r.per_page, r.page, r.request_url, fetched, landed, status, body, err,
-                                 announced_pages(body) if err is None else None))
-                    if pause:
-                        time.sleep(pause)
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
-
-        again = number_pages(bad.repartition(parallelism, *key).mapInPandas(refetch, PAGE_SCHEMA))
-        kept = cur.join(bad.select(*key), key, "left_anti")
-        cur = kept.select(*schemas.API_RESPONSES.fieldNames()).unionByName(again)
-        if work_dir:
-            path = f"{work_dir.rstrip('/')}/round-{rnd}"
-            cur.write.mode("errorifexists").parquet(path)
-            cur = cur.sparkSession.read.parquet(path)
-    return cur
+        next_id = landed.agg(F.coalesce(F.max("response_id"), F.lit(0)) + 1).first()[0]
+        answers = _ask(missing, transport, timeout, rate_per_second, parallelism, follow=False)
+        landed = landed.unionByName(land(answers, f"{work_dir.rstrip('/')}/round-{number}", next_id))
+    newest = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("good"), F.desc("fetched_at"), "response_id")
+    return _good(landed).withColumn("_n", F.row_number().over(newest)).where("_n = 1").select(*landed.columns)
