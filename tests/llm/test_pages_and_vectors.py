@@ -42,3 +42,17 @@ def test_search_matches_all_products(spark):
         want += [(q, r + 1, i, scores[i]) for r, i in enumerate(best)]
     assert got == want
     assert vector_search.search(df.limit(0), F.col("id") % 50 == 0).count() == 0
+
+
+def test_one_large_vector_takes_no_result_from_the_others(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
+    for large in (5e5, 1e12, 1e30):
+        vectors[7, 3] = large
+        df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>").coalesce(1)
+        got = sorted(map(tuple, vector_search.search(df, F.col("id").isin(0, 7, 300)).collect()))
+        whole = [[max(-2**63, min(2**63 - 1, int(np.floor(256 * float(x))))) for x in v] for v in vectors]
+        want = []
+        for q in (0, 7, 300):
+            scores = {i: max(2 - 2**63, min(2**63 - 1, sum(a * b for a, b in zip(whole[q], v)))) for i, v in enumerate(whole) if i != q}
+            want += [(q, r + 1, i, scores[i]) for r, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:5])]
+        assert got == want

@@ -18,6 +18,8 @@ from yearpanel.llm.staging import staged
 
 #: Vectors of a segment, of a block in it, and of a group of queries.
 SEGMENT, BLOCK, QUERIES = 8192, 256, 1024
+#: Score of an empty place. Its negation is valid, unlike that of the smallest 64-bit integer.
+NO_SCORE = -np.iinfo(np.int64).max
 
 
 def quantize(df: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
@@ -54,18 +56,25 @@ def _better(scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> np
     return np.lexsort((rows, ids, -scores), axis=1)[:, :k]
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of both; those of Python's integers are held to the range above ``NO_SCORE``."""
+    products = left @ right.T
+    return np.clip(products, NO_SCORE + 1, -NO_SCORE).astype(np.int64) if products.dtype == object else products
+
+
 def best_of_segment(queries: np.ndarray, own: np.ndarray, values: np.ndarray, ids: np.ndarray, rows: np.ndarray,
                     k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scores, ids and filled places of each query's k best vectors in a segment, leaving out its own row."""
-    largest = max(int(np.abs(queries).max()), int(np.abs(values).max()), 1)
-    kind = np.float64 if largest * largest * queries.shape[1] < 1 << 52 else np.int64  # both exact in their range
+    largest = [max(int(x.max()), -int(x.min()), 1) for x in (queries, values)]
+    reach = largest[0] * largest[1] * queries.shape[1]
+    kind = np.float64 if reach < 1 << 52 else np.int64 if reach < 1 << 62 else object  # each exact in its range
     queries, values = queries.astype(kind), values.astype(kind)
     starts = np.arange(0, len(values), BLOCK)
-    bounds = (np.maximum(queries, 0) @ np.maximum.reduceat(values, starts).T
-              + np.minimum(queries, 0) @ np.minimum.reduceat(values, starts).T)
+    bounds = _products(np.concatenate((np.maximum(queries, 0), np.minimum(queries, 0)), axis=1),
+                       np.concatenate((np.maximum.reduceat(values, starts), np.minimum.reduceat(values, starts)), axis=1))
     order = np.argsort(-bounds, axis=1, kind="stable")
-    none = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
-    top = np.full((len(queries), k), none, dtype=kind)
+    none = -np.inf if kind is np.float64 else NO_SCORE
+    top = np.full((len(queries), k), none, dtype=bounds.dtype)
     top_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     top_rows = np.full((len(queries), k), -1)
     for turn in range(len(starts)):
@@ -76,7 +85,7 @@ def best_of_segment(queries: np.ndarray, own: np.ndarray, values: np.ndarray, id
         for b in np.unique(block[open_]):
             q = np.flatnonzero(open_ & (block == b))
             at = slice(starts[b], starts[b] + BLOCK)
-            scores = queries[q] @ values[at].T
+            scores = _products(queries[q], values[at])
             scores[own[q][:, None] == rows[at][None, :]] = none
             scores = np.concatenate((top[q], scores), axis=1)
             both_ids = np.concatenate((top_ids[q], np.broadcast_to(ids[at], (len(q), len(ids[at])))), axis=1)
@@ -93,7 +102,8 @@ def search(df: DataFrame, is_query, id_col: str = "vec_id", vector_col: str = "e
     Returns (query_id, rank, vec_id, score), ranks from 1, ties to the smaller id; fewer rows if the
     table has fewer. A query never finds its own row, but may find another row with its id. Vectors
     are compared as integers, floor(scale * x), and only with vectors of equal length; unusable ones
-    and rows without an id take no part. ``is_query`` is a condition on the column ``id``.
+    and rows without an id take no part. Components and scores beyond the range of a long count as
+    its ends. ``is_query`` is a condition on the column ``id``.
 
     Groups of queries meet segments of vectors, so that what a task holds is bounded; each returns k
     rows per query at most.
