@@ -108,6 +108,14 @@ def test_secrets_are_found_where_plain_patterns_find_them(spark, none):
     assert secrets.scan(none).count() == 0
 
 
+def test_copying_a_document_leaves_its_secrets_live(spark):
+    own, reused, example = "Qw73mZp10LxN86vcTr5e", "Hj42kYt98BnM15sdFg6u", "Po29iUy64TrE37wqAs8d"  # made-up strings, no real credentials
+    held = [(f"mine {own}", "ab"), (f"first {reused}", "ab"), (f"second {reused}", "b"), (f"one {example}", "a"), (f"two {example}", "bc")]
+    rows = [(i, t, "en", s, None) for i, (t, s) in enumerate((t, s) for t, sources in held for s in sources)]
+    found = secrets.scan(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [len(r.spans) for r in sorted(found, key=lambda r: r.id)] == [1, 1, 1, 1, 1, 0, 0, 0]
+
+
 def test_mix_follows_the_weights_and_repeats_itself(spark, none):
     df = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"), F.lit(1).alias("copy"))
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0), ("absent", 9.0)], "source string, weight double")

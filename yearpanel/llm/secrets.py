@@ -17,7 +17,7 @@ KINDS: dict[str, tuple[str, int, int]] = {
 #: Strings that may be a secret without saying so; they count only if the corpus shows one owner.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 CANDIDATE_SCREEN = r"[A-Za-z0-9+/_=-]{20}"
-MAX_OWNERS = 1
+MAX_OWNERS = MAX_REPOS = 1
 MASK = "[SECRET]"
 
 _SPAN = "array<struct<start:int,end:int,place:int,kind:string,value:string>>"
@@ -59,18 +59,27 @@ def unnamed_candidates(text: Column) -> Column:
     return F.when(text.rlike(CANDIDATE_SCREEN), F.filter(spans, random)).otherwise(F.array().cast(_SPAN))
 
 
-def ownership(candidates: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """(secret, n_repos, n_owners, live) of each secret in ``candidates`` (secret, repo, owner).
+def ownership(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_repos: int = MAX_REPOS) -> DataFrame:
+    """(secret, n_repos, n_owners, live) of each secret in ``candidates`` (secret, copy, repo, owner).
 
-    A string in the hands of many owners is an example that people copy; one that a single owner
-    holds looks live. Counts are made over distinct rows, so a string that a third of the corpus
-    holds is reduced in each task before anything moves. A null owner counts as an owner.
+    A string that many owners have put into many repositories is an example that people copy; any
+    other looks live. Rows with equal ``copy`` are copies of one text and count once, since whoever
+    copies a document doesn't own what is in it: if one owner holds every text with the secret, it is
+    the only one; otherwise each text counts for the first of its holders. All counts are reduced in
+    each task before anything moves, also for a string that a third of the corpus holds. A null owner
+    counts as an owner.
     """
-    held = candidates.select("secret", F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner"),
+    held = candidates.select("secret", "copy", F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner"),
                              F.coalesce(F.col("repo").cast("string"), F.lit("")).alias("repo")).distinct()
-    return (held.groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repos"))
-            .groupBy("secret").agg(F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"))
-            .withColumn("live", F.col("n_owners") <= max_owners))
+    most = (held.select("secret", "owner", "copy").distinct().groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("texts"))
+            .groupBy("secret").agg(F.max("texts").alias("most")))
+    counts = (held.groupBy("secret", "copy").agg(F.min(F.struct("owner", "repo")).alias("holder"))
+              .groupBy("secret", "holder").agg(F.count(F.lit(1)).alias("texts"))
+              .groupBy("secret", "holder.owner").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("repos"))
+              .groupBy("secret").agg(F.sum("texts").alias("texts"), F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners")))
+    n_owners = F.when(F.col("most") == F.col("texts"), 1).otherwise(F.col("n_owners"))
+    return (counts.join(most, "secret").select("secret", "n_repos", n_owners.alias("n_owners"))
+            .withColumn("live", (F.col("n_owners") <= max_owners) | (F.col("n_repos") <= max_repos)))
 
 
 def scan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
@@ -78,16 +87,16 @@ def scan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_co
     """Secrets of each row's whole text: (id, text_key, spans, n_live), one row for each row of ``df``.
 
     ``spans`` holds start, end, kind and value of every secret: the known kinds, and unnamed strings
-    whose ownership over the whole corpus makes them look live. ``n_live`` counts the spans that one
-    owner alone holds. A null text is empty. Rows that repeat both id and text get equal results.
+    whose ownership over the whole corpus makes them look live. ``n_live`` counts the spans that look
+    live. A null text is empty. Rows that repeat both id and text get equal results.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = df.select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), F.col(repo_col).alias("repo"), text.alias("text"))
-    found = staged(read.select("id", "owner", "repo", F.xxhash64("id", "text").alias("text_key"),
+    found = staged(read.select("id", "owner", "repo", F.xxhash64("id", "text").alias("text_key"), F.xxhash64("text").alias("copy"),
                                known_secrets(F.col("text")).alias("known"), unnamed_candidates(F.col("text")).alias("unnamed")),
                    "secrets")
     each = (found.where("size(known) > 0 or size(unnamed) > 0")
-            .select("text_key", "owner", "repo", F.explode(F.concat("known", "unnamed")).alias("span"))
+            .select("text_key", "copy", "owner", "repo", F.explode(F.concat("known", "unnamed")).alias("span"))
             .withColumn("secret", F.xxhash64("span.value")))
     live = ownership(each, max_owners).where("live").select("secret")
     judged = (each.select("text_key", "secret", "span").distinct().join(live, "secret").groupBy("text_key")
