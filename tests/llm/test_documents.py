@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -116,6 +117,16 @@ def test_copying_a_document_leaves_its_secrets_live(spark):
     assert [len(r.spans) for r in sorted(found, key=lambda r: r.id)] == [1, 1, 1, 1, 1, 0, 0, 0]
 
 
+def test_random_keys_are_candidates_with_few_digits_too(spark):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(letters, k=size)) for size in (20, 24, 32) for letters in (  # made-up strings, no real credentials
+        string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters) for _ in range(100)]
+    words = ["Geschwindigkeitsbegrenzung", "internationalization", "anticonstitutionnellement", "how-to-build-a-web-page", "getElementsByClassName"]
+    df = spark.createDataFrame([(i, f"a {t} b") for i, t in enumerate(keys + words)], "id int, text string")
+    found = {r.id for r in df.where(F.size(secrets.unnamed_candidates(F.col("text"))) > 0).collect()}
+    assert len(found) >= 0.98 * len(keys) and max(found) < len(keys)
+
+
 def test_mix_follows_the_weights_and_repeats_itself(spark, none):
     df = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"), F.lit(1).alias("copy"))
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0), ("absent", 9.0)], "source string, weight double")

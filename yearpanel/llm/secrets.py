@@ -17,6 +17,13 @@ KINDS: dict[str, tuple[str, int, int]] = {
 #: Strings that may be a secret without saying so; they count only if the corpus shows one owner.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 CANDIDATE_SCREEN = r"[A-Za-z0-9+/_=-]{20}"
+#: Pairs of letters that make up most of a word in the languages of western Europe, and a fifth of a random string.
+COMMON_PAIRS = """
+ab ac ad ag ai al am an ar as at au av ay be ca ce ch ci ck co ct cu da de di do ea ec ed ee ef ei el em en er es et
+eu ev ex fi fo ge ha he hi ho ht ia ic id ie if ig il im in io ir is it iv ke la ld le lf li ll lo ly ma me mi na nc
+nd ne ng no ns nt od of ol om on or os ot ou ow pa pe po pr qu ra re ri rn ro rt ru sa sc se sh si so ss st ta te th
+ti to tr ts tu ue uf ul un ur us ut ux ve we wh wi
+""".split()
 MAX_OWNERS = MAX_REPOS = 1
 MASK = "[SECRET]"
 
@@ -52,10 +59,20 @@ def known_secrets(text: Column) -> Column:
 
 
 def unnamed_candidates(text: Column) -> Column:
-    """Spans of random-looking strings: letters and three digits at least, of ten different characters or more."""
+    """Spans of random-looking strings: with letters, of eight different characters or more, and unlike words.
+
+    Three digits set a string apart from words, and so do letters of which fewer than half of the
+    pairs are common ones. Of random keys with 20 letters and digits, fewer than 1 in 100 fail both.
+    """
     spans = _spans(text, len(KINDS), "owned", CANDIDATE, 0, 20)
-    random = lambda s: (F.length(F.regexp_replace(s["value"], r"[^0-9]+", "")) >= 3) & s["value"].rlike("[A-Za-z]") & (
-        F.size(F.array_distinct(F.split(s["value"], ""))) >= 10)
+
+    def random(s: Column) -> Column:
+        value = s["value"]
+        common = F.regexp_count(value, F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})"))
+        unlike_words = (F.length(F.regexp_replace(value, r"[^0-9]+", "")) >= 3) | (
+            2 * common < F.regexp_count(value, F.lit("(?=[A-Za-z]{2})")))
+        return value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8) & unlike_words
+
     return F.when(text.rlike(CANDIDATE_SCREEN), F.filter(spans, random)).otherwise(F.array().cast(_SPAN))
 
 
