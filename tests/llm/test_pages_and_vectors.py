@@ -20,6 +20,11 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert lines[1].endswith("judged by itself & more.")
 
 
+def test_icons_and_custom_elements_hide_no_text():
+    page = "<p>one <svg-icon name=a></svg-icon> two <svg viewBox='0 0 1 1'/> three <select-box>four</select-box> <svg><text>no</text></svg> five</p>"
+    assert html_text.main_text(page) == "one two three four five"
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [None, "", "plain text", "a < b and c", "<article><p>cut off <b", "<nav>menu</nav><p>x</p>"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("old"))

@@ -47,7 +47,7 @@ sponsor sponsored subscribe toolbar widget""".split())
 LONG, MANY_LINKS, FEW_STOP_WORDS = 70, 0.4, 0.1
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^<>]*+>"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])[^<>]*+(?<=/)>|<(?P<raw>{RAW})(?=[\s/>])[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^<>]*+>"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|"[^"]{0,500}+"|'[^']{0,500}+'|["'])*+)>""",
     re.S | re.I)
 _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*+\Z")
