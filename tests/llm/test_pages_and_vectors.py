@@ -25,6 +25,15 @@ def test_icons_and_custom_elements_hide_no_text():
     assert html_text.main_text(page) == "one two three four five"
 
 
+def test_wrappers_around_the_page_keep_the_article():
+    text = "This is the only paragraph of the article, and it is long enough to be judged by itself."
+    remark = "<div id=comments><article class=comment><p>I think that this is the best of the articles that I have read.</p></article></div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div class=no-comments>", "</div>"), ("<form action=x>", "</form>")):
+        for page in (f"<p>{text}</p>", f"<article><p>{text}</p></article>{remark}", f"<main><p>{text}</p></main><div class=sidebar>More</div>"):
+            assert html_text.main_text(f"<body>{start}<nav>Home</nav>{page}{end}</body>") == text
+    assert html_text.main_text(f"<div class=has-sidebar><main><p>Short.</p></main></div><div>{text}</div>") == f"Short.\n{text}"
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [None, "", "plain text", "a < b and c", "<article><p>cut off <b", "<nav>menu</nav><p>x</p>"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("old"))

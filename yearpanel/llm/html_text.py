@@ -28,7 +28,7 @@ de het een en van ik te dat die in hij zijn niet op aan met als voor er
 """.split())
 
 #: Elements whose content is never article text, and elements whose raw content is skipped unread.
-BOILERPLATE = frozenset("nav footer aside form button dialog menu fieldset".split())
+BOILERPLATE = frozenset("nav footer aside button dialog menu fieldset".split())
 RAW = "script|style|title|noscript|template|textarea|select|svg|iframe|object|math"
 #: Elements that hold the article where a page marks it.
 ARTICLE = frozenset("article main".split())
@@ -38,7 +38,8 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li ma
 table tbody td tfoot th thead tr ul""".split())
 #: Blocks that hold no others, so their end tags may be missing, and elements without content.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr hr".split())
-#: Words in an element's class, id or role that mark it as something other than the article.
+#: Words in an element's class, id or role that mark it as something other than the article. On a
+#: container they are a hint only, like a form: either may also wrap the whole page.
 HINTS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
 cookies copyright disqus footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice
 pagination pager paywall popup promo promoted related replies reply respond search share sharing sidebar signup social
@@ -56,13 +57,19 @@ _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 
 @dataclass
 class Block:
-    """One block of a page: its text, the characters that are link text, and where it stands."""
+    """One block of a page: its text, the characters that are link text, and where it stands.
+
+    ``wrappers`` numbers the hinted containers and forms around it; the first ``around`` of them are
+    also around its article.
+    """
 
     text: str
     linked: int
     outside: bool
     article: int
     heading: bool
+    wrappers: tuple[int, ...] = ()
+    around: int = 0
     good: bool | None = None
 
 
@@ -75,16 +82,18 @@ def blocks(html: str) -> list[Block]:
     """Non-empty blocks of a page in order. Missing end tags and a cut-off end are tolerated."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # open containers: tag, outside the article, number of the article
+    # open containers: tag, outside the article, number of the article, wrappers, how many of them are around the article
+    stack: list[tuple[str, bool, int, tuple[int, ...], int]] = [("", False, 0, (), 0)]
     standing: Counter[str] = Counter()
-    articles = links = at = 0
+    articles = wrapped = links = at = 0
     leaf, leaf_out = "", False
 
     def flush() -> None:
         text = " ".join(unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = len(" ".join(unescape("".join(t for t, a in parts if a)).split()))
-            found.append(Block(text, linked, stack[-1][1] or leaf_out, stack[-1][2], leaf[:1] == "h"))
+            _, outside, article, wrappers, around = stack[-1]
+            found.append(Block(text, linked, outside or leaf_out, article, leaf[:1] == "h", wrappers, around))
         parts.clear()
 
     for token in _TOKEN.finditer(html):
@@ -110,22 +119,45 @@ def blocks(html: str) -> list[Block]:
                     if closed == tag:
                         break
             else:
-                _, outside, article = stack[-1]
-                if tag in ARTICLE and not outside:
+                _, outside, article, wrappers, around = stack[-1]
+                starts = tag in ARTICLE and not outside
+                if not starts and tag not in ("html", "body"):
+                    outside = outside or tag in BOILERPLATE or (tag == "header" and not article)
+                if tag == "form" or ((wrappers or not starts) and tag not in ("html", "body") and _hinted(token["attributes"])):
+                    wrapped += 1
+                    wrappers += (wrapped,)
+                if starts:
                     articles += 1
-                    article = articles
-                elif tag not in ("html", "body"):
-                    outside = outside or tag in BOILERPLATE or (tag == "header" and not article) or _hinted(token["attributes"])
-                stack.append((tag, outside, article))
+                    article, around = articles, len(wrappers)
+                stack.append((tag, outside, article, wrappers, around))
                 standing[tag] += 1
     parts.append((_CUT_TAG.sub("", html[at:]), links > 0))
     flush()
     return found
 
 
+def _place(page: list[Block]) -> bool:
+    """Decide which wrappers put their blocks outside the article; tell whether the page marks its article.
+
+    A wrapper that holds most of the page's long text is the page's frame. If no article is left
+    then, those in the fewest other wrappers count, beside the text that no wrapper holds.
+    """
+    sizes: Counter[int] = Counter()
+    for b in page:
+        if len(b.text) >= LONG and not b.outside and b.linked <= MANY_LINKS * len(b.text):
+            sizes.update(dict.fromkeys((0, *b.wrappers), len(b.text)))
+    closed = lambda wrappers: sum(2 * sizes[w] <= sizes[0] for w in wrappers)
+    marked = any(b.article and not b.outside and not closed(b.wrappers) for b in page)
+    inner = [closed(b.wrappers[: b.around]) for b in page if b.article and not b.outside and not closed(b.wrappers[b.around :])]
+    for b in page:
+        restarts = not marked and b.article and closed(b.wrappers[: b.around]) == min(inner, default=-1)
+        b.outside = b.outside or closed(b.wrappers[b.around :] if restarts else b.wrappers) > 0
+    return marked
+
+
 def judge(page: list[Block]) -> None:
     """Set the label of every block. Where a page marks its article, only blocks in it can be good."""
-    marked = any(b.article and not b.outside for b in page)
+    marked = _place(page)
     for b in page:
         words = b.text.lower().split()
         if b.outside or (marked and not b.article) or b.linked > MANY_LINKS * len(b.text):
