@@ -34,6 +34,13 @@ def test_wrappers_around_the_page_keep_the_article():
     assert html_text.main_text(f"<div class=has-sidebar><main><p>Short.</p></main></div><div>{text}</div>") == f"Short.\n{text}"
 
 
+def test_markup_in_a_long_attribute_is_no_text():
+    inner = "<p class='menu'>" + "word " * 200 + "</p></div>"
+    page = f"""<article><div data-html="{inner}">one</div><svg data-x="{inner}"><text>no</text></svg><p title="{inner}">two</p></article><p>three</p>"""
+    assert html_text.main_text(page) == "one\ntwo"
+    assert html_text.main_text('<p>a <b and <i>c</i></p><p title="x>d</p><p>e</p>') == "a <b and c\nd\ne"
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [None, "", "plain text", "a < b and c", "<article><p>cut off <b", "<nav>menu</nav><p>x</p>"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("old"))

@@ -47,12 +47,16 @@ sponsor sponsored subscribe toolbar widget""".split())
 
 LONG, MANY_LINKS, FEW_STOP_WORDS = 70, 0.4, 0.1
 
+# Only a quote right after "=" opens a value, which may hold < and >; one that nothing closes is a plain character.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>"'][^\s<>]*+)?+)*+"""
+# A tag that another one interrupts matches without its ">", so that no part of a page is scanned again and again.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])[^<>]*+(?<=/)>|<(?P<raw>{RAW})(?=[\s/>])[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^<>]*+>"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|"[^"]{0,500}+"|'[^']{0,500}+'|["'])*+)>""",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<raw>{RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^<>]*+>"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<closed>>?+)",
     re.S | re.I)
 _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*+\Z")
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""(?<![^\s/"'])([^\s=/"']++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
 
 @dataclass
@@ -74,7 +78,7 @@ class Block:
 
 
 def _hinted(attributes: str) -> bool:
-    names = " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes)).lower()
+    names = " ".join("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")).lower()
     return not HINTS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
@@ -97,6 +101,8 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
 
     for token in _TOKEN.finditer(html):
+        if token["closed"] == "" and token.end() < len(html):
+            continue  # interrupted, so it is text
         if token.start() > at:
             parts.append((html[at : token.start()], links > 0))
         at = token.end()
