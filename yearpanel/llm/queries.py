@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.llm import bpe, html_text, jaccard_join, mixing, quality, repeated_spans, secrets, sharding, token_counts, vector_search
+from yearpanel.llm import (bpe, centroids, fill_in_middle, html_text, jaccard_join, language_id, mixing, quality, repeated_spans, secrets,
+                           sharding, token_counts, vector_search)
 from yearpanel.sources.tables import table_path
 
 #: Shards that a training run reads in parallel.
@@ -101,3 +102,23 @@ def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents have."""
     left = repeated_spans.remove_repeats(_read(spark, base, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_digests(spark: SparkSession, base: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the output and of what it leads back to."""
+    done = fill_in_middle.fill_in_middle(_read(spark, base, "documents"))
+    return done.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = _read(spark, base, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    languages = language_id.learn(docs.where(~held_out))
+    found = language_id.identify(docs, languages).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector with its nearest of 16 centroids after three rounds."""
+    return centroids.cluster(_read(spark, base, "embeddings"))
