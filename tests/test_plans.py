@@ -1,6 +1,7 @@
 """Physical plans: pushdown, pruning, JVM-only evaluation and pre-shuffle reduction."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from yearpanel.plans import jobs
@@ -55,15 +56,17 @@ def test_small_batch_upsert_never_shuffles_stored_rows(spark):
 
     from yearpanel.operators import clean, pages
     from yearpanel.plans import etl
+    from yearpanel.session import written_copy
     from yearpanel.sources import tables
 
     base = data_dir("sf0.01")
-    rows = clean.clean_observations(pages.records_for_first_arrival(tables.api_responses(spark, base)))
-    rows = spark.createDataFrame(rows.collect(), rows.schema)
-    out = etl.upsert_observations(tables.stored_indicators(spark, base), rows, dt.datetime(2026, 1, 1))
-    p = plan(out)
-    for line in p.splitlines():
-        if "FileScan parquet" in line:
-            # every scan of the stored table feeds a broadcast join, never an exchange
-            assert "stored_indicators" in line
-    assert "SortMergeJoin" not in p
+    rows = written_copy(clean.clean_observations(pages.records_for_first_arrival(tables.api_responses(spark, base))), "test-batch")
+    # many copies of the stored rows under other codes, so that the table is too large to broadcast
+    stored = tables.stored_indicators(spark, base).crossJoin(spark.range(1500).select(F.col("id").alias("copy")))
+    stored = stored.withColumns({"id": F.monotonically_increasing_id(), "indicator_code": F.sha2(F.concat_ws(" ", "indicator_code", "year", "copy"), 256)})
+    stored = written_copy(stored.drop("copy"), "test-stored")
+    limit = int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").rstrip("b"))
+    assert stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit
+    p = plan(etl.upsert_observations(stored, rows, dt.datetime(2026, 1, 1)))
+    assert "SortMergeJoin" not in p and "Exchange hashpartitioning" not in p
+    assert p.count("BroadcastHashJoin") == 2

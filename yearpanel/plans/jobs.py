@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearpanel.operators import analytics, approx, audits, clean, pages, reports, series, storage
+from yearpanel.operators import analytics, approx, audits, clean, cycles, history, pages, reports, series, storage
 from yearpanel.plans import backfill, etl
 from yearpanel.plans.store import TableStore, attach_panel
 from yearpanel.plans.store import create_tables as ensure_tables
@@ -346,6 +346,16 @@ def indicator_correlation(spark: SparkSession, base: str) -> DataFrame:
     return reports.indicator_correlation(clean_batch(spark, base))
 
 
+def growth_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How inflation, unemployment, exports and imports move with GDP growth inside economies."""
+    return cycles.growth_drivers(clean_batch(spark, base))
+
+
+def recession_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken years of shrinking output per economy, with length, depth and whether they last."""
+    return cycles.recession_spells(clean_batch(spark, base))
+
+
 def catalog_freshness(spark: SparkSession, base: str) -> DataFrame:
     """Catalogued indicators revised at the source after their newest fetch."""
     return reports.catalog_freshness(_catalog(spark, base), _responses(spark, base))
@@ -395,6 +405,16 @@ def value_revisions(spark: SparkSession, base: str) -> DataFrame:
     return audits.value_revisions(_records(spark, base))
 
 
+def run_change_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, the asked observations that were added, revised, withdrawn or lost against earlier runs."""
+    return history.run_change_report(_responses(spark, base))
+
+
+def observation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value that each observation ever had, with the time it held."""
+    return history.observation_history(_records(spark, base))
+
+
 def name_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Economies with more than one spelling of their name."""
     return audits.name_drift_report(_records(spark, base), _stored(spark, base))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/yearpanel/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the checkpoint root and read back: computed once, of known size, safe when executors are lost."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
