@@ -188,10 +188,16 @@ def fresh_changes(stored: DataFrame) -> DataFrame:
     w = Window.partitionBy(*K).orderBy("year")
     v = F.col("value").cast("double")
     prev = F.lag(v).over(w)
-    rows = stored.select(*K, "year", v.alias("v"), prev.alias("prev")).where(
+    rows = stored.select(*K, "year", "value", v.alias("v"), prev.alias("prev")).where(
         F.col("prev").isNotNull() & (F.col("prev") != 0) & F.col("v").isNotNull())
     change = (F.try_divide(F.col("v"), F.col("prev")) - 1) * 100
-    return rows.select(*K, "year", change.try_cast("decimal(10,2)").alias("fresh_change"))
+    return rows.select(*K, "year", "value", change.try_cast("decimal(10,2)").alias("fresh_change"))
+
+
+def storable_changes(stored: DataFrame) -> DataFrame:
+    """Rows of the change table as the stored facts define them; fails on a change too large to store."""
+    too_large = F.raise_error(F.lit("year-over-year change cannot be stored")).cast("decimal(10,2)")
+    return fresh_changes(stored).select(*FACT_KEY, "value", F.coalesce("fresh_change", too_large).alias("yoy_change"))
 
 
 def yoy_drift(stored: DataFrame, stored_yoy: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearpanel.operators import analytics, approx, audits, clean, cycles, history, pages, reports, series, storage
-from yearpanel.plans import backfill, etl
+from yearpanel.plans import backfill, etl, repair
 from yearpanel.plans.store import TableStore, attach_panel
 from yearpanel.plans.store import create_tables as ensure_tables
 from yearpanel.session import new_work_dir
-from yearpanel.sources import tables
+from yearpanel.sources import csv_files, tables
 from yearpanel.streaming import landing
 
 
@@ -531,6 +531,19 @@ def upsert_summary(spark: SparkSession, base: str) -> DataFrame:
     return store.read("stored_summary")
 
 
+def repair_stored_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Corrections that bring the stored latest, change and summary tables in line with the facts."""
+    store, _ = _store(spark, base, "repair")
+    return repair.repair_stored_tables(store)
+
+
+def facts_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """The stored facts as read back from CSV files, one written for each economy."""
+    folder = f"{new_work_dir(spark, 'facts-csv')}/reports"
+    csv_files.write_facts(_stored(spark, base), folder)
+    return csv_files.read_facts(spark, folder)
+
+
 def staged_load(spark: SparkSession, base: str) -> DataFrame:
     """The fact table readers see after a validated, atomically published load."""
     store, work = _store(spark, base, "staged-load")

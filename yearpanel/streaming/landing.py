@@ -245,10 +245,7 @@ def refresh_batch(store: TableStore, batch: DataFrame, processed_at: dt.datetime
                              changed_ts_col="updated_at")
     # yoy rows of touched series: replaced by the changes the facts now define
     yoy_old = store.read("stored_yoy")
-    fresh = audits.fresh_changes(tf).withColumn("fresh_change", F.coalesce(
-        "fresh_change", F.raise_error(F.lit("year-over-year change cannot be stored")).cast("decimal(10,2)")))
-    fresh = fresh.join(tf.select(*FACT_KEY, "value"), FACT_KEY).select(
-        *FACT_KEY, "value", F.col("fresh_change").alias("yoy_change"))
+    fresh = audits.storable_changes(tf)
     yoy_new_keys = fresh.select(*FACT_KEY).join(yoy_old.select(*FACT_KEY), FACT_KEY, "left_anti")
     yoy_ids = resolve_new_ids(yoy_new_keys, yoy_old.select("id"), FACT_KEY)
     kept = yoy_old.join(touched, K, "left_anti")
