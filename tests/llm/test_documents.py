@@ -179,6 +179,12 @@ def test_first_owners_are_the_smallest_ids():
     strings = [(t[k : k + 5], i) for t, i in zip(texts, ids) for k in range(len(t) - 4)]
     want = [min(i for other, i in strings if other == x) for x, _ in strings]
     assert repeated_spans.first_owners(texts, ids, 5).tolist() == want
+    assert repeated_spans.smallest_owners(texts, ids, np.zeros(len(texts)), 5).tolist() == want
+    # texts of different groups share no string
+    letters = [b"ab", b"cd", b"ef", b"gh"]
+    texts = [bytes(rng.choice(letters[k // 20]) for _ in range(rng.randrange(5, 30))) for k in range(80)]
+    grouped = repeated_spans.smallest_owners(texts, ids, np.arange(80) // 20, 5)
+    assert grouped.tolist() == repeated_spans.first_owners(texts, ids, 5).tolist()
 
 
 def test_repeated_strings_are_cut_as_by_brute_force(spark, docs, none):

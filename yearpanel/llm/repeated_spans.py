@@ -3,7 +3,8 @@
 Every 50-byte string of a text gets an anchor, the smallest hash of the short strings inside it, so
 equal strings have equal anchors wherever they stand. Neighbouring strings mostly share theirs. Only
 strings whose anchor occurs in several documents are compared: Spark brings those of one anchor to
-one task, which orders them in a suffix array built by Lyndon grouping.
+one task. There, a fingerprint sorts out strings that occur once, and a suffix array built by Lyndon
+grouping orders the rest.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SHORT = 16
 RUN = 63
 #: Words of 64 bits in the filter of anchors that several documents have; it has 8 MB for any corpus.
 FILTER_WORDS = 1 << 20
-#: Runs of strings that share a suffix array; more only if one anchor has more.
+#: Parts of runs that share a suffix array; more only if one anchor has more.
 SORTED_TOGETHER = 500
 
 
@@ -126,13 +127,69 @@ def first_owners(strings: list[bytes], ids: np.ndarray, length: int = LENGTH) ->
     return first
 
 
+def _places(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for each of ``counts``, one after another."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def repeated_parts(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Longest parts of the texts whose strings all occur twice or more in them: text, first string, number of strings.
+
+    Strings are told apart by their fingerprints. Two different strings with one fingerprint only
+    make a part longer than need be.
+    """
+    sizes = np.array([len(x) for x in texts])
+    counts = sizes - length + 1
+    owner, place = np.repeat(np.arange(len(texts)), counts), _places(counts)
+    hashes = byte_string_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
+    _, same, often = np.unique(hashes[(np.cumsum(sizes) - sizes)[owner] + place], return_inverse=True, return_counts=True)
+    twice = often[same] > 1
+    begins = np.flatnonzero(twice & np.concatenate(([True], ~twice[:-1] | (place[1:] == 0))))
+    ends = np.flatnonzero(twice & np.concatenate((~twice[1:] | (place[1:] == 0), [True])))
+    return owner[begins], place[begins], ends - begins + 1
+
+
+def smallest_owners(texts: list[bytes], ids: np.ndarray, groups: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """``first_owners`` where equal strings only occur in texts of one group, and those stand together.
+
+    Only parts with repeated strings are sorted, equal ones once, and none that is alone in its group.
+    """
+    counts = np.array([len(x) - length + 1 for x in texts])
+    first = np.repeat(ids, counts)
+    text, place, strings = repeated_parts(texts, length)
+    if not len(text):
+        return first
+    known: dict[bytes, int] = {}
+    which = np.array([known.setdefault(texts[t][p : p + n + length - 1], len(known))
+                      for t, p, n in zip(text.tolist(), place.tolist(), strings.tolist())])
+    parts = list(known)
+    least = np.full(len(parts), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, ids[text])
+    group = np.empty(len(parts), dtype=np.int64)
+    group[which] = groups[text]
+    sizes = np.array([len(x) - length + 1 for x in parts])
+    offsets = np.cumsum(sizes) - sizes
+    owners = np.repeat(least, sizes)
+    bounds = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True]))).tolist()
+    together: list[int] = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        if b - a > 1:
+            together.extend(range(a, b))
+        if together and (len(together) >= SORTED_TOGETHER or b == len(parts)):
+            chosen = np.array(together)
+            owners[np.repeat(offsets[chosen], sizes[chosen]) + _places(sizes[chosen])] = first_owners([parts[k] for k in together], least[chosen], length)
+            together = []
+    step = _places(strings)
+    first[np.repeat((np.cumsum(counts) - counts)[text] + place, strings) + step] = owners[np.repeat(offsets[which], strings) + step]
+    return first
+
+
 def _repeats(runs: DataFrame, length: int) -> DataFrame:
     """(row_key, start, marks): bit k is set if the string at start + k also starts in a smaller id.
 
     Rows come sorted by anchor and id, so the first row with certain bytes has their smallest id, and
-    later rows with the same bytes add nothing to compare. An anchor whose rows all have the same
-    bytes needs no suffix array. What a batch leaves open, the different bytes under its last anchor,
-    is carried to the next one.
+    later rows with the same bytes add nothing to compare. What a batch leaves open, the different
+    bytes under its last anchor, is carried to the next one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_anchor, carried = None, {}
@@ -152,20 +209,9 @@ def _repeats(runs: DataFrame, length: int) -> DataFrame:
                     anchors_of.append(anchor[row])
             texts, least, anchors_of = list(known), np.array(least), np.array(anchors_of)
             counts = np.array([len(x) - length + 1 for x in texts])
-            offsets = np.cumsum(counts) - counts
-            first = np.repeat(least, counts)
-            bounds = np.append(np.flatnonzero(np.concatenate(([True], anchors_of[1:] != anchors_of[:-1]))), len(texts))
-            group: list[int] = []
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if b - a > 1:
-                    group.extend(range(a, b))
-                if group and (len(group) >= SORTED_TOGETHER or b == len(texts)):
-                    places = np.concatenate([np.arange(offsets[k], offsets[k] + counts[k]) for k in group])
-                    first[places] = first_owners([texts[k] for k in group], least[group], length)
-                    group = []
-            row = np.repeat(np.arange(len(batch)), counts[which])
-            place = np.arange(len(row)) - np.repeat(np.cumsum(counts[which]) - counts[which], counts[which])
-            repeated = first[offsets[which][row] + place] < ids[row]
+            first = smallest_owners(texts, least, anchors_of, length)
+            row, place = np.repeat(np.arange(len(batch)), counts[which]), _places(counts[which])
+            repeated = first[(np.cumsum(counts) - counts)[which][row] + place] < ids[row]
             if repeated.any():
                 bits = np.zeros(len(batch), dtype=np.uint64)
                 np.bitwise_or.at(bits, row[repeated], np.uint64(1) << place[repeated].astype(np.uint64))
