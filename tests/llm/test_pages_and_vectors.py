@@ -41,6 +41,34 @@ def test_markup_in_a_long_attribute_is_no_text():
     assert html_text.main_text('<p>a <b and <i>c</i></p><p title="x>d</p><p>e</p>') == "a <b and c\nd\ne"
 
 
+#: Two sentences each, made up for the tests.
+FOREIGN = {
+    "zh": "昨天下午，市政府宣布将在河边修建一座新的图书馆，预计明年春天开放。居民们对这个计划表示欢迎，并希望那里有安静的阅览室。",
+    "ru": "Вчера городские власти объявили о строительстве новой библиотеки на берегу реки. Жители города рады этому решению и ждут открытия.",
+    "pl": "Wczoraj władze miasta ogłosiły budowę nowej biblioteki nad brzegiem rzeki. Mieszkańcy cieszą się z tej decyzji i czekają na otwarcie.",
+    "ar": "أعلنت سلطات المدينة أمس عن بناء مكتبة جديدة على ضفة النهر. ورحب السكان بهذا القرار وهم ينتظرون الافتتاح في الربيع المقبل.",
+    "en": "Yesterday the city announced that a new library is to be built by the river. People in the town are happy and wait for it to open.",
+}
+
+
+def test_articles_are_found_in_any_language():
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Menu entry {i}</a></li>" for i in range(8)) + "</ul>"
+    for text in FOREIGN.values():
+        page = f"<body><div>{menu}</div><div><h1>Title</h1><p>{text}</p><p>{text}</p></div><div>{menu}</div></body>"
+        assert html_text.main_text(page) == f"Title\n{text}\n{text}"
+
+
+def test_articles_keep_links_and_tables_but_no_buttons():
+    text = FOREIGN["en"]
+    link = "<p><a href=x>The whole of this paragraph is a link to another page, and it is part of the article.</a></p>"
+    page = f"<p>{text}</p>{link}<button class=b><div>Share</div> now</button><p>Read <button>Copy</button>on.</p><h2><button>Part</button></h2><p>{text}</p>"
+    want = [text, "The whole of this paragraph is a link to another page, and it is part of the article.", "Read on.", "Part", text]
+    assert html_text.main_text(f"<body><p>Top</p><article>{page}</article></body>").split("\n") == want
+    names = "Anna Lindqvist, Tomasz Zielinski, Maria Papadopoulou, Kenji Watanabe, Aisha Rahman"
+    table = f"<table><tr><th>Members</th><td>{names}</td></tr></table>"
+    assert html_text.main_text(f"<div><p>{text}</p>{table}<p>{text}</p></div>").split("\n") == [text, "Members", names, text]
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [None, "", "plain text", "a < b and c", "<article><p>cut off <b", "<nav>menu</nav><p>x</p>"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("old"))

@@ -1,8 +1,8 @@
 """Main text of web pages, by rules over their blocks in two passes.
 
-The first pass judges each block by where it stands, its length, its share of link text and its share
-of stop words. Blocks too short to judge are left open; the second pass gives them the label of the
-nearest decided neighbour.
+The first pass judges each block by where it stands, its length, its share of link text and, in
+languages whose stop words are known, its share of these. Blocks too short to judge are left open; the
+second pass gives them the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ pagination pager paywall popup promo promoted related replies reply respond sear
 sponsor sponsored subscribe toolbar widget""".split())
 
 LONG, MANY_LINKS, FEW_STOP_WORDS = 70, 0.4, 0.1
+#: Characters of scripts that need about a third as many for the same text (Chinese, Japanese, Korean), and letters beyond Latin.
+DENSE = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
+OTHER_SCRIPT = re.compile("(?=[^\\W\\d_])[^\0-\u024f\u1e00-\u1eff]")
+#: Blocks that list things, often without a stop word.
+ITEMS = frozenset("li dt dd td th".split())
 
 # Only a quote right after "=" opens a value, which may hold < and >; one that nothing closes is a plain character.
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>"'][^\s<>]*+)?+)*+"""
@@ -71,11 +76,15 @@ class Block:
     linked: int
     outside: bool
     article: int
-    heading: bool
+    leaf: str
     wrappers: tuple[int, ...] = ()
     around: int = 0
     good: bool | None = None
 
+    @property
+    def long(self) -> bool:
+        return len(self.text) >= LONG or len(self.text) + 2 * len(DENSE.findall(self.text)) >= LONG
+
 
 def _hinted(attributes: str) -> bool:
     names = " ".join("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")).lower()
@@ -90,20 +99,20 @@ def blocks(html: str) -> list[Block]:
     stack: list[tuple[str, bool, int, tuple[int, ...], int]] = [("", False, 0, (), 0)]
     standing: Counter[str] = Counter()
     articles = wrapped = links = at = 0
-    leaf, leaf_out = "", False
+    leaf, leaf_out, button = "", False, False
 
     def flush() -> None:
         text = " ".join(unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = len(" ".join(unescape("".join(t for t, a in parts if a)).split()))
             _, outside, article, wrappers, around = stack[-1]
-            found.append(Block(text, linked, outside or leaf_out, article, leaf[:1] == "h", wrappers, around))
+            found.append(Block(text, linked, outside or leaf_out, article, leaf, wrappers, around))
         parts.clear()
 
     for token in _TOKEN.finditer(html):
         if token["closed"] == "" and token.end() < len(html):
             continue  # interrupted, so it is text
-        if token.start() > at:
+        if token.start() > at and not button:
             parts.append((html[at : token.start()], links > 0))
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -111,9 +120,12 @@ def blocks(html: str) -> list[Block]:
             links = 0 if token["end"] else 1
         elif tag == "br":
             parts.append((" ", False))
+        elif tag == "button":  # but for a heading that folds its section
+            button = not token["end"] and leaf[:1] != "h"
         elif tag in BLOCKS:
             flush()
             links = 0
+            button = button and tag == "div"
             leaf, leaf_out = "", False
             if tag in LEAVES:
                 if not token["end"]:
@@ -137,7 +149,8 @@ def blocks(html: str) -> list[Block]:
                     article, around = articles, len(wrappers)
                 stack.append((tag, outside, article, wrappers, around))
                 standing[tag] += 1
-    parts.append((_CUT_TAG.sub("", html[at:]), links > 0))
+    if not button:
+        parts.append((_CUT_TAG.sub("", html[at:]), links > 0))
     flush()
     return found
 
@@ -150,7 +163,7 @@ def _place(page: list[Block]) -> bool:
     """
     sizes: Counter[int] = Counter()
     for b in page:
-        if len(b.text) >= LONG and not b.outside and b.linked <= MANY_LINKS * len(b.text):
+        if b.long and not b.outside and b.linked <= MANY_LINKS * len(b.text):
             sizes.update(dict.fromkeys((0, *b.wrappers), len(b.text)))
     closed = lambda wrappers: sum(2 * sizes[w] <= sizes[0] for w in wrappers)
     marked = any(b.article and not b.outside and not closed(b.wrappers) for b in page)
@@ -161,15 +174,31 @@ def _place(page: list[Block]) -> bool:
     return marked
 
 
+def _stop_words(block: Block) -> tuple[int, int]:
+    """Stop words and words of a block."""
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
+
+
 def judge(page: list[Block]) -> None:
-    """Set the label of every block. Where a page marks its article, only blocks in it can be good."""
+    """Set the label of every block. Where a page marks its article, only blocks in it can be good, and links don't count against them.
+
+    Stop words only tell something about a block in Latin letters on a page whose language has them in the list.
+    """
     marked = _place(page)
     for b in page:
-        words = b.text.lower().split()
-        if b.outside or (marked and not b.article) or b.linked > MANY_LINKS * len(b.text):
+        if b.outside or (marked and not b.article) or (not b.article and b.linked > MANY_LINKS * len(b.text)):
             b.good = False
-        elif len(b.text) >= LONG:
-            b.good = bool(b.article) or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= FEW_STOP_WORDS * len(words)
+        elif b.long and b.article:
+            b.good = True
+    counts = {id(b): _stop_words(b) for b in page if b.good is None and b.long}
+    known, words = (sum(x) for x in zip((0, 0), *counts.values()))
+    for b in page:
+        if id(b) in counts:
+            found, size = counts[id(b)]
+            foreign = known < FEW_STOP_WORDS * words or 2 * len(OTHER_SCRIPT.findall(b.text)) > len(b.text.replace(" ", ""))
+            # a list of names is no text, but may belong to one
+            b.good = foreign or found >= FEW_STOP_WORDS * size or (None if b.leaf in ITEMS else False)
     # a neighbour that was ruled out by its place says nothing about an open block
     decided = [(i, b) for i, b in enumerate(page) if b.good is not None and not b.outside]
     before: tuple[int, Block] | None = None
@@ -179,7 +208,7 @@ def judge(page: list[Block]) -> None:
         while after and after[0] < i:
             before, after = after, next(ahead)
         if b.good is None:
-            near = [(abs(n[0] - i) - 0.5 * (b.heading and n is after), n[1].good) for n in (before, after)
+            near = [(abs(n[0] - i) - 0.5 * (b.leaf[:1] == "h" and n is after), n[1].good) for n in (before, after)
                     if n and n[1].article == b.article]
             b.good = min(near)[1] if near else True
 
