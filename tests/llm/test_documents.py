@@ -127,6 +127,36 @@ def test_random_keys_are_candidates_with_few_digits_too(spark):
     assert len(found) >= 0.98 * len(keys) and max(found) < len(keys)
 
 
+def test_ordinary_strings_are_no_candidates(spark):
+    texts = ["https://example.com/2021/03/15/how-to-bake-sourdough-bread", "docs/guides/2023-04-17-release-notes", "IMG_20230415_143022-edited-version2",
+             "550e8400-e29b-41d4-a716-446655440000", "order-550e8400-e29b-41d4-a716-446655440000", "2023-04-17/2023-05-18/2023-06-19", "src/main/java/com/example/Server2Test",
+             "https://files.example.com/d/1aZ9xQ7Lk3Vb8Nm2Pw5Rt6Yu/view", "978-3-16-148410-0-978-3-16", "chapter12/section03/figure_0042-final", "====================================",
+             "the_quick_brown_fox_jumps_over_13_dogs", "kitchen-table-oak-180x90cm-natural", "MAX_CONNECTIONS_PER_HOST_2"]
+    df = spark.createDataFrame([(f"see {t} there",) for t in texts], "text string")
+    assert [r.text for r in df.where(F.size(secrets.unnamed_candidates(F.col("text"))) > 0).collect()] == []
+
+
+def test_random_keys_with_separators_are_candidates(spark):
+    rng = random.Random(9)
+    letters = string.ascii_letters + string.digits + "-_"
+    keys = ["".join(rng.choices(letters, k=size)) for size in (24, 32, 43) for _ in range(200)]  # made-up strings, no real credentials
+    df = spark.createDataFrame([(f"a {t} b",) for t in keys], "text string")
+    assert df.where(F.size(secrets.unnamed_candidates(F.col("text"))) > 0).count() >= 0.98 * len(keys)
+
+
+def test_a_string_in_many_repositories_of_its_owner_is_an_example(spark):
+    rows = [("own", i, "one", f"repo{i % 3}") for i in range(100)] + [("template", i, "one", f"repo{i}") for i in range(100)]
+    judged = secrets.ownership(spark.createDataFrame(rows, "secret string, copy long, owner string, repo string"))
+    assert {(r.secret, r.n_owners, r.n_repos, r.live) for r in judged.collect()} == {("own", 1, 3, True), ("template", 1, 100, False)}
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    own = "Zx81kQp04LmN77vbTr2s"  # a made-up string, no real credential
+    df = spark.createDataFrame([(1, f"a {own}", "s", "en", 5, [1], "k")], "doc_id long, text string, source string, lang string, _key int, spans array<int>, text_key string")
+    got = secrets.mask_secrets(df)
+    assert got.columns == df.columns and tuple(got.first()) == (1, "a [SECRET]", "s", "en", 5, [1], "k")
+
+
 def test_mix_follows_the_weights_and_repeats_itself(spark, none):
     df = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"), F.lit(1).alias("copy"))
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0), ("absent", 9.0)], "source string, weight double")

@@ -15,7 +15,8 @@ KINDS: dict[str, tuple[str, int, int]] = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 #: Strings that may be a secret without saying so; they count only if the corpus shows one owner.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Addresses match first, as a whole, and are left out.
+CANDIDATE = r"[A-Za-z]{2,}://[^\s]+|([A-Za-z0-9+/_=-]{20,})"
 CANDIDATE_SCREEN = r"[A-Za-z0-9+/_=-]{20}"
 #: Pairs of letters that make up most of a word in the languages of western Europe, and a fifth of a random string.
 COMMON_PAIRS = """
@@ -24,7 +25,14 @@ eu ev ex fi fo ge ha he hi ho ht ia ic id ie if ig il im in io ir is it iv ke la
 nd ne ng no ns nt od of ol om on or os ot ou ow pa pe po pr qu ra re ri rn ro rt ru sa sc se sh si so ss st ta te th
 ti to tr ts tu ue uf ul un ur us ut ux ve we wh wi
 """.split()
-MAX_OWNERS = MAX_REPOS = 1
+#: Numbers that are meant to be seen, such as those of orders.
+UUID = "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+#: Parts that say nothing: numbers, up to three letters, and these together ("15", "of", "v2", "3rd").
+PLAIN_PART = "[0-9]*[A-Za-z]{0,3}|[A-Za-z]{1,3}[0-9]+"
+#: Characters that the random parts of a string must have in all.
+RANDOM = 15
+#: A string that more owners have, or that is in more repositories of one owner, is a copied example.
+MAX_OWNERS, MAX_REPOS = 1, 20
 MASK = "[SECRET]"
 
 _SPAN = "array<struct<start:int,end:int,place:int,kind:string,value:string>>"
@@ -61,17 +69,24 @@ def known_secrets(text: Column) -> Column:
 def unnamed_candidates(text: Column) -> Column:
     """Spans of random-looking strings: with letters, of eight different characters or more, and unlike words.
 
-    Three digits set a string apart from words, and so do letters of which fewer than half of the
-    pairs are common ones. Of random keys with 20 letters and digits, fewer than 1 in 100 fail both.
+    A string is judged by its parts between separators, so that paths, dates, file names and titles in
+    addresses stay out, whatever numbers they hold. A part is a word, also with a number at its end, if
+    half or more of its pairs of letters are common ones. Of random keys with 20 letters and digits,
+    fewer than 1 in 50 are missed.
     """
-    spans = _spans(text, len(KINDS), "owned", CANDIDATE, 0, 20)
+    spans = _spans(text, len(KINDS), "owned", CANDIDATE, 1, 20)
+
+    def unlike_words(part: Column) -> Column:
+        common = F.regexp_count(part, F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})"))
+        strange = 2 * common < F.regexp_count(part, F.lit("(?=[A-Za-z]{2})"))
+        mixed = (F.length(F.regexp_replace(part, "[^0-9]+", "")) >= 3) & ~part.rlike("^([A-Za-z]+[0-9]+|[0-9]+[A-Za-z]+)$")
+        return ~part.rlike(f"^({PLAIN_PART})$") & (strange | mixed)
 
     def random(s: Column) -> Column:
         value = s["value"]
-        common = F.regexp_count(value, F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})"))
-        unlike_words = (F.length(F.regexp_replace(value, r"[^0-9]+", "")) >= 3) | (
-            2 * common < F.regexp_count(value, F.lit("(?=[A-Za-z]{2})")))
-        return value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8) & unlike_words
+        parts = F.filter(F.split(F.regexp_replace(value, UUID, "-"), "[^A-Za-z0-9]+"), unlike_words)
+        return (value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
+                & (F.length(F.array_join(parts, "")) >= RANDOM))
 
     return F.when(text.rlike(CANDIDATE_SCREEN), F.filter(spans, random)).otherwise(F.array().cast(_SPAN))
 
@@ -79,8 +94,8 @@ def unnamed_candidates(text: Column) -> Column:
 def ownership(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_repos: int = MAX_REPOS) -> DataFrame:
     """(secret, n_repos, n_owners, live) of each secret in ``candidates`` (secret, copy, repo, owner).
 
-    A string that many owners have put into many repositories is an example that people copy; any
-    other looks live. Rows with equal ``copy`` are copies of one text and count once, since whoever
+    A string that several owners have is an example that people copy, and so is one that its only
+    owner has put into many repositories; any other looks live. Rows with equal ``copy`` are copies of one text and count once, since whoever
     copies a document doesn't own what is in it: if one owner holds every text with the secret, it is
     the only one; otherwise each text counts for the first of its holders. All counts are reduced in
     each task before anything moves, also for a string that a third of the corpus holds. A null owner
@@ -96,7 +111,7 @@ def ownership(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_repos: in
               .groupBy("secret").agg(F.sum("texts").alias("texts"), F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners")))
     n_owners = F.when(F.col("most") == F.col("texts"), 1).otherwise(F.col("n_owners"))
     return (counts.join(most, "secret").select("secret", "n_repos", n_owners.alias("n_owners"))
-            .withColumn("live", (F.col("n_owners") <= max_owners) | (F.col("n_repos") <= max_repos)))
+            .withColumn("live", (F.col("n_owners") <= max_owners) & (F.col("n_repos") <= max_repos)))
 
 
 def scan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
@@ -132,16 +147,18 @@ def mask_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Overlapping spans are masked as one. Texts without a secret are returned as they are.
     """
     found = staged(scan(df, id_col, text_col, owner_col, repo_col).where("size(spans) > 0")
-                   .select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"]), "masks")
-    text = F.col(text_col)
+                   .select("text_key", "spans").dropDuplicates(["text_key"]), "masks")
+    # columns go by their place, so that none clashes with those used here
+    given = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    text, name = (F.col(f"c{df.columns.index(c)}") for c in (text_col, id_col))
 
     def step(so_far, s):
         fresh = s["start"] >= so_far["at"]
         piece = F.when(fresh, F.concat(F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), F.lit(MASK))).otherwise("")
         return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), F.concat(so_far["text"], piece).alias("text"))
 
-    masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                          lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = df.withColumn("_key", F.xxhash64(id_col, F.coalesce(text, F.lit("")))).join(found, "_key", "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), text).otherwise(masked).alias(c) if c == text_col else F.col(c)
-                           for c in df.columns])
+    joined = given.withColumn("text_key", F.xxhash64(name, F.coalesce(text, F.lit("")))).join(found, "text_key", "left")
+    return joined.select(*[F.when(F.col("spans").isNull(), text).otherwise(masked).alias(c) if c == text_col else F.col(f"c{i}").alias(c)
+                           for i, c in enumerate(df.columns)])
