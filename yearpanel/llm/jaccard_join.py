@@ -269,7 +269,9 @@ def drop_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Documents without words all stay, but rows that repeat both id and text stay once.
     """
-    staying = (ngram_jaccard_join(df, id_col, text_col, width, threshold).where("stays")
-               .select(F.col("row_key").alias("_row_key")).distinct())
-    return (df.withColumn("_row_key", row_key(id_col, text_col)).join(staying, "_row_key", "left_semi")
-            .dropDuplicates(["_row_key"]).drop("_row_key"))
+    staying = ngram_jaccard_join(df, id_col, text_col, width, threshold).where("stays").select("row_key").distinct()
+    # columns go by their place, so that none clashes with the key
+    names = [f"c{i}" for i in range(len(df.columns))]
+    key = row_key(*(names[df.columns.index(c)] for c in (id_col, text_col)))
+    kept = df.toDF(*names).withColumn("row_key", key).join(staying, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select(*[F.col(n).alias(c) for n, c in zip(names, df.columns)])

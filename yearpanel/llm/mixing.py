@@ -53,16 +53,17 @@ def poisson_mix(df: DataFrame, rates: DataFrame, source_col: str = "source", key
     named (it replaces a column of that name). Rows go to partitions by a hash and are sorted by
     another one, so any partition is a random sample of the mix and no source is dealt to one task.
     """
-    columns = [c for c in df.columns if copy_col is None or c.lower() != copy_col.lower()]
+    # columns go by their place, so that none clashes with those used here
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    columns = {c: n for c, n in names.items() if copy_col is None or c.lower() != copy_col.lower()}
     keys = keys or df.columns
-    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), 11) + 0.5) / F.lit(float(1 << 53))
+    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(names[k]) for k in keys]), 11) + 0.5) / F.lit(float(1 << 53))
     # the table of rates is written first: Spark then knows its size when it chooses how to join
-    table = staged(rates.where("rate > 0").select(F.col("source").alias("_source"), _chances("rate").alias("_chances")), "rates")
-    counted = (df.withColumn("_unit", unit).join(table, F.col(source_col).eqNullSafe(F.col("_source")))
-               .withColumn("_count", F.size(F.filter("_chances", lambda c: c <= F.col("_unit"))))
-               .where("_count > 0"))
-    copies = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
-    place = [F.xxhash64(F.lit(seed + n), F.col("_copy"), *[F.col(k) for k in keys if k in columns]) for n in (1, 2)]
-    shuffled = (copies.withColumns({"_part": place[0], "_order": place[1]}).repartition("_part")
-                .sortWithinPartitions("_order"))
-    return shuffled.select(*columns, *([F.col("_copy").alias(copy_col)] if copy_col else []))
+    table = staged(rates.where("rate > 0").select("source", _chances("rate").alias("chances")), "rates")
+    counted = (df.toDF(*names.values()).withColumn("unit", unit).join(table, F.col(names[source_col]).eqNullSafe(F.col("source")))
+               .withColumn("count", F.size(F.filter("chances", lambda c: c <= F.col("unit"))))
+               .where("count > 0"))
+    copies = counted.select(*columns.values(), F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+    place = [F.xxhash64(F.lit(seed + n), F.col("copy"), *[F.col(columns[k]) for k in keys if k in columns]) for n in (1, 2)]
+    shuffled = copies.withColumns({"part": place[0], "order": place[1]}).repartition("part").sortWithinPartitions("order")
+    return shuffled.select(*[F.col(n).alias(c) for c, n in columns.items()], *([F.col("copy").alias(copy_col)] if copy_col else []))
