@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.llm.staging import staged
@@ -25,6 +25,8 @@ LENGTH = 50
 SHORT = 16
 #: Strings that one row stands for at most; their marks fit into one 64-bit number.
 RUN = 63
+#: Documents whose anchors are counted before they move.
+COUNTED_TOGETHER = 2000
 #: Words of 64 bits in the filter of anchors that several documents have; it has 8 MB for any corpus.
 FILTER_WORDS = 1 << 20
 #: Parts of runs that share a suffix array; more only if one anchor has more.
@@ -54,21 +56,28 @@ def _bytes(text) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), dtype=np.uint8)
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """(row_key): documents whose whole text a smaller id has too, so all of it repeats. Texts are compared by 128 bits of hashes."""
+    same = ["hash", "second_hash"]
+    hashed = docs.select("id", "row_key", F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("second_hash"))
+    groups = hashed.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return hashed.join(groups, same).where("id > first").select("row_key").distinct()
+
+
 def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor): those that occur in documents with different ids."""
+    """(anchor): those that occur in several documents.
+
+    Anchors are counted for many documents at once before they move, so a frequent one moves as a few rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(anchors(_bytes(t), length)[0]) for t in batch.column("text")]
-            for at in range(0, len(found), 500):
-                part = found[at : at + 500]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(part).view(np.int64)),
-                    pa.array(np.repeat(batch.column("id").to_numpy()[at : at + 500], [len(x) for x in part]))], names=["anchor", "id"])
+            for at in range(0, len(batch), COUNTED_TOGETHER):
+                found = [np.unique(anchors(_bytes(t), length)[0]) for t in batch.column("text")[at : at + COUNTED_TOGETHER]]
+                anchor, documents = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(documents)], names=["anchor", "documents"])
 
-    same = Window.partitionBy("anchor")
-    return (docs.select("id", "text").mapInArrow(run, "anchor long, id long")
-            .withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same)})
-            .where("first < last and id = first").select("anchor").distinct())
+    return (docs.select("text").mapInArrow(run, "anchor long, documents long").groupBy("anchor")
+            .agg(F.sum("documents").alias("documents")).where("documents > 1").select("anchor"))
 
 
 def anchor_filter(shared: DataFrame) -> np.ndarray:
@@ -245,16 +254,21 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                      F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).alias("row_key"))
     named = docs.where("id is not null")
-    shared = staged(shared_anchors(named, length), "anchors")
-    marks = staged(_repeats(_runs(named, length, shared), length).distinct().groupBy("row_key").agg(F.collect_list(F.struct("start", "marks")).alias("marks")), "marks")
+    # later copies of whole texts need no search. Spark knows the size of the written tables when it joins them
+    copies = staged(later_copies(named), "copies")
+    searched = named.join(copies, "row_key", "left_anti")
+    shared = staged(shared_anchors(searched, length), "anchors")
+    marks = staged(_repeats(_runs(searched, length, shared), length).distinct().groupBy("row_key").agg(F.collect_list(F.struct("start", "marks")).alias("marks")), "marks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, found in zip(batch.column("text"), batch.column("marks")):
+            for text, found, copy in zip(batch.column("text"), batch.column("marks"), batch.column("copy")):
                 data = _bytes(text).tobytes()
                 begins = ends = np.empty(0, np.int64)
-                if found.is_valid:
+                if copy.is_valid and len(data) >= length:
+                    begins, ends = np.array([0]), np.array([len(data)])
+                elif found.is_valid:
                     pairs = found.values
                     begins, ends = covered(pairs.field("start").to_numpy().astype(np.int64), pairs.field("marks").to_numpy(), length)
                 kept = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(data)]))
@@ -262,5 +276,6 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array([x[i] for x in out], t) for i, t in enumerate(
                 (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(marks, "row_key", "left").select("id", "text", "marks").mapInArrow(
+    known = docs.join(copies.withColumn("copy", F.lit(True)), "row_key", "left").join(marks, "row_key", "left")
+    return known.select("id", "text", "marks", "copy").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
