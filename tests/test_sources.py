@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+from tests.conftest import data_dir
 from yearpanel.operators import pages
 from yearpanel.plans.etl import EtlRun
 from yearpanel.plans.store import TableStore
@@ -76,3 +77,14 @@ def test_upsert_statements():
     assert m == "INSERT INTO t (id, k, v) SELECT id, k, v FROM t_staging ON DUPLICATE KEY UPDATE v = VALUES(v)"
     s = jdbc.upsert_statement("t", "s1", ["k", "v"], ["k"], ["v"], dialect="ansi")
     assert s.startswith("MERGE INTO t t USING s1 s ON (t.k = s.k) WHEN MATCHED THEN UPDATE SET v = s.v")
+
+
+def test_quarantine_has_the_columns_of_ingested_pages(spark):
+    from yearpanel.operators import pages
+    from yearpanel.sources import tables
+
+    responses = tables.api_responses(spark, data_dir("sf0.01"))
+    kept, ingested = pages.quarantine_table(responses), pages.ingest_responses(responses)
+    failed = sorted(tuple(r) for r in ingested.collect() if r.outcome in pages.FAILED_OUTCOMES)
+    assert {*ingested.columns, "error"} <= set(kept.columns) and failed
+    assert sorted(tuple(r) for r in kept.select(*ingested.columns).collect()) == failed

@@ -185,6 +185,11 @@ def quarantine(responses: DataFrame) -> DataFrame:
     return c.where(is_failed()).select(*PAGE_COLUMNS, "outcome")
 
 
+def quarantine_table(responses: DataFrame) -> DataFrame:
+    """Failed pages with the columns of ``ingest_responses``, their error text and their raw columns."""
+    return quarantine(responses).withColumns({"records": F.lit(0), "null_values": F.lit(0)})
+
+
 def fetch_failures(responses: DataFrame) -> DataFrame:
     """Requests (run, request number) with at least one failed page."""
     c = parsed_pages(responses).select("response_id", "run_id", "request_no", "country_code", "indicator_code",

@@ -43,7 +43,7 @@ def ingest_responses(spark: SparkSession, base: str) -> DataFrame:
     is returned.
     """
     resp = _responses(spark, base)
-    pages.quarantine(resp).write.parquet(f"{new_work_dir(spark, 'ingest')}/quarantine")
+    pages.quarantine_table(resp).write.parquet(f"{new_work_dir(spark, 'ingest')}/quarantine")
     return pages.ingest_responses(resp)
 
 
