@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ def _near_copies(seed=3):
     """Groups of texts that differ in a few words, so that some pairs lie near the threshold."""
     rng = random.Random(seed)
     texts = []
-    for size in (6, 12, 40, 90, 200):
+    for size in (5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 16, 40, 90, 200):
         base = [f"w{rng.randrange(500)}" for _ in range(size)]
         for edits in (0, 0, 1, 1, 2, 3, 5):
             words = list(base)
@@ -68,6 +69,24 @@ def test_jaccard_join_matches_all_pairs(docs, none):
     assert jaccard_join.ngram_jaccard_join(none).count() == 0
 
 
+def test_linked_sets_share_signatures_and_unrelated_short_ones_do_not():
+    signatures, rng = jaccard_join.Signatures(Fraction(4, 5)), np.random.default_rng(5)
+
+    def random_set(size):
+        return np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+
+    for size in [*range(1, 60)] * 20 + [200, 900] * 20:
+        a = random_set(size)
+        gone, added = rng.integers(0, size // 5 + 1), rng.integers(0, size // 4 + 1)
+        b = np.union1d(a[rng.permutation(size)[gone:]], random_set(added))
+        if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
+            mine, other = ({level: (signed, spare) for signed, level, spare in signatures.of(x)} for x in (a, b))
+            assert any(len(np.intersect1d(mine[x][0], other[x][0])) > max(mine[x][1], other[x][1]) for x in mine.keys() & other)
+    for size in range(1, 30):
+        signed = [np.unique(np.concatenate([s for s, _, _ in signatures.of(random_set(size))])) for _ in range(2000)]
+        assert np.unique(np.concatenate(signed), return_counts=True)[1].max() <= 10
+
+
 def test_quality_measures_match_plain_counts(docs, none):
     got = {(r.doc_id, r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) for r in quality.ledger(docs).collect()}
     for r in docs.collect():

@@ -2,8 +2,10 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. Sets of
 similar size that are similar enough differ in at most k shingles. The domain of shingle hashes is
-cut into more than k ranges, so at least one range holds the same shingles in both sets: a hash of
-each range's content, its signature, brings them together. Candidates are then compared exactly.
+cut into more than k / 2 parts of three ranges each, so at least one part has at most one
+difference. Each subset of two ranges of a part gives a signature, a hash of the shingles in it, and
+the subset without that difference is the same in both sets. In short sets every shingle is a range
+of its own. Sets that share a signature are candidates, which are then compared exactly.
 """
 
 from __future__ import annotations
@@ -34,21 +36,28 @@ class Signatures:
     """Signatures of shingle sets for one similarity threshold.
 
     Sizes fall into levels. A set signs at its own level, and also at the next one if a partner may
-    lie there. ``per_range`` is how many shingles of the level's largest set fall into a range.
+    lie there. ``per_part`` is how many shingles of the level's largest set fall into a part, where
+    that makes ``least_parts`` or more. The lowest level holds the short sets, of which a partner
+    lacks one shingle at most.
     """
 
     threshold: Fraction
     growth: float = 1.7
-    per_range: float = 3.6
+    per_part: float = 9.0
+    least_parts: int = 6
     limits: list[int] = field(init=False, compare=False)
 
     def __post_init__(self):
-        limits = [1]
+        limits = [1, next(n for n in range(2, 17) if n == 16 or self.lacking(n) > 1)]
         while limits[-1] < 1 << 40:
             # a partner is at most size / threshold, which must not lie beyond the next level
             limits.append(max(int(limits[-1] * self.growth), int(limits[-1] / self.threshold)) + 1)
         object.__setattr__(self, "limits", limits)
 
+    def lacking(self, size: int) -> int:
+        """Most shingles of a set of this size that a linked set may lack."""
+        return int(size * (1 - self.threshold))
+
     def differences(self, a: int, b: int) -> int:
         """Most shingles that are in only one of two linked sets of sizes ``a`` and ``b``."""
         return int((a + b) * (1 - self.threshold) / (1 + self.threshold))
@@ -57,25 +66,44 @@ class Signatures:
         """For each level: signatures, the level, and how many of them a partner may lack.
 
         A linked pair shares at least ``spare`` + 1 signatures of the level, by either set's count.
-        A set with too few filled ranges to be sure of one also signs its empty ranges.
         """
         size = len(shingles)
         largest = int(size / self.threshold)
         own = int(np.searchsorted(self.limits, size, "right")) - 1
         for level in (own, own + 1):
-            top = self.limits[level + 1] - 1
             if level > own and largest < self.limits[level]:
                 return
-            ranges = max(-int(-top // self.per_range), self.differences(top, top) + 1)
-            at = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-            salt = np.uint64(level << 40)
-            signed = mix(np.add.reduceat(mix(shingles), first) + mix(at[first] + salt))
-            spare = len(signed) - self.differences(size, min(largest, top)) - 1
-            if spare < 0:
-                empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), at[first])
-                signed = np.concatenate((signed, mix(mix(empty + salt))))
-            yield signed, level, max(spare, 0)
+            if level == 0:
+                yield self._without_one(shingles), level, 0
+            else:
+                top = self.limits[level + 1] - 1
+                parts = max(self.least_parts, -int(-top // self.per_part), self.differences(top, top) // 2 + 1)
+                signed, spare = pairs_of_ranges(shingles, parts, level, self.differences(size, min(largest, top)))
+                yield signed, level, spare
+
+    def _without_one(self, shingles: np.ndarray) -> np.ndarray:
+        """Signatures of a short set and, if a linked set may lack a shingle, of the set without each one."""
+        hashes = mix(shingles)
+        left_out = hashes if self.lacking(len(shingles)) else hashes[:0]
+        return mix(np.add.reduce(hashes) - np.concatenate((np.zeros(1, dtype=np.uint64), left_out)))
+
+
+def pairs_of_ranges(shingles: np.ndarray, parts: int, level: int, differences: int) -> tuple[np.ndarray, int]:
+    """Signatures of each two of the three ranges of every part, and how many of them a partner may lack.
+
+    One difference spoils two signatures of its part, a second one the last. Subsets without
+    shingles are alike in many sets, so they are signed only where the others may not suffice.
+    """
+    at = ((shingles >> np.uint64(32)) * np.uint64(3 * parts)) >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+    sums = np.zeros(3 * parts, dtype=np.uint64)
+    sums[at[first]] = np.add.reduceat(mix(shingles), first)
+    thirds = sums.reshape(-1, 3)
+    subsets = (thirds.sum(axis=1, keepdims=True) - thirds).ravel()
+    signed = mix(subsets + mix(np.arange(3 * parts, dtype=np.uint64) + np.uint64(level << 40)))
+    filled = subsets != 0
+    spare = 3 * parts - 2 * min(differences, parts) - max(differences - parts, 0) - int((~filled).sum()) - 1
+    return (signed[filled], spare) if spare >= 0 else (signed, 0)
 
 
 def set_key(shingles: np.ndarray) -> int:
