@@ -1,9 +1,12 @@
 """Physical plans: pushdown, pruning, JVM-only evaluation and pre-shuffle reduction."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from yearpanel.operators import audits
 from yearpanel.plans import jobs
 
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -44,6 +47,26 @@ def test_copies_are_dropped_after_parsing(spark):
     assert "SortAggregate" not in p
 
 
+def test_run_metrics_parse_pages_once(spark):
+    p = plan(jobs.run_metrics(spark, data_dir("sf0.01")))
+    assert p.count("Scan parquet") == 1 and p.count("Generate") == 1
+
+
+def test_run_metrics_judge_the_first_value_of_each_observation(spark):
+    at = dt.datetime(2026, 1, 1)
+    rows = [(1, 1, 1, "ok", 1, "CHN", "A", 2000, float("nan"), at), (2, 1, 1, "ok", 1, "CHN", "A", 2000, 5.0, at),
+            (2, 1, 1, "ok", 1, "CHN", "A", 2000, 5.0, at), (2, 1, 1, "ok", 2, "CHN", "A", 2001, None, at),
+            (2, 1, 1, "ok", 3, "CHN", "A", 2002, 1.0, at), (3, 1, 2, "timeout", None, "CHN", None, None, None, at),
+            (4, 1, 2, "bad_json", None, "CHN", None, None, None, at), (5, 1, 3, "empty", None, "CHN", None, None, None, at)]
+    schema = ("response_id long, run_id long, request_no long, outcome string, pos int, country_code string, "
+              "indicator_code string, year int, value double, extracted_at timestamp")
+    assert tuple(audits.run_metrics(spark.createDataFrame(rows, schema)).first()) == (3, 1, 1, 1)
+    assert tuple(audits.run_metrics(spark.createDataFrame([], schema)).first()) == (0, 0, 0, 0)
+    early = [(1, 1, 1, "ok", 1, "CHN", "A", 1900, 1.0, at)]
+    with pytest.raises(Exception, match="year before the minimum"):
+        audits.run_metrics(spark.createDataFrame(early, schema)).collect()
+
+
 def test_small_sides_are_broadcast_after_measuring(spark):
     df = jobs.top_k(spark, data_dir("sf0.01"))
     df.collect()
@@ -52,8 +75,6 @@ def test_small_sides_are_broadcast_after_measuring(spark):
 
 
 def test_small_batch_upsert_never_shuffles_stored_rows(spark):
-    import datetime as dt
-
     from yearpanel.operators import clean, pages
     from yearpanel.plans import etl
     from yearpanel.session import written_copy

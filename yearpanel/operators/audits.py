@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yearpanel import config
 from yearpanel.functions import broadcast_if_small, to_stored_decimal
-from yearpanel.operators import analytics, pages
+from yearpanel.operators import analytics, clean, pages
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -39,17 +39,24 @@ def extract_counts(records: DataFrame) -> DataFrame:
                  (F.count("*") - F.count_distinct(F.struct(*FACT_KEY))).alias("duplicates_removed"))
 
 
-def failed_request_count(classified: DataFrame) -> DataFrame:
-    return classified.agg(F.count_distinct(
-        F.when(pages.is_failed(), F.struct("run_id", "request_no"))).alias("failed_requests"))
+def run_metrics(landed: DataFrame) -> DataFrame:
+    """One row: rows extracted, duplicates removed, rows kept and failed requests.
 
-
-def run_metrics(responses: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row: rows extracted, duplicates removed, rows kept and failed requests."""
-    records = pages.records_for_first_arrival(responses)
-    kept = clean.agg(F.count("*").alias("rows_kept"))
-    failed = failed_request_count(pages.classify_pages(pages.spread_pages(responses)))
-    return extract_counts(records).crossJoin(kept).crossJoin(failed)
+    ``landed`` has a row for each record and for each page without records. Observations and failed
+    requests are keys of one aggregation, so that page bodies are parsed once.
+    """
+    has_value = F.col("value").isNotNull()
+    keyed = landed.select(
+        *[F.when(has_value, F.col(c)).alias(c) for c in FACT_KEY], has_value.alias("has_value"), "value",
+        F.when(pages.is_failed(), F.struct("run_id", "request_no")).alias("failed_request"),
+        F.struct(*clean.ARRIVAL).alias("arrival"))
+    groups = keyed.groupBy(*FACT_KEY, "has_value", "failed_request").agg(
+        F.count_distinct("arrival").alias("records"), F.min_by("value", "arrival").alias("first_value"))
+    kept = F.col("has_value") & ~F.isnan("first_value")
+    extracted = F.coalesce(F.sum(F.when(F.col("has_value"), F.col("records"))), F.lit(0))
+    return clean.enforce_quality(groups, applies=kept).agg(
+        extracted.alias("rows_extracted"), (extracted - F.count_if("has_value")).alias("duplicates_removed"),
+        F.count_if(kept).alias("rows_kept"), F.count("failed_request").alias("failed_requests"))
 
 
 def empty_guard(records: DataFrame) -> DataFrame:

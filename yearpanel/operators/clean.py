@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel import config
@@ -109,8 +109,8 @@ def assert_quality(rows: DataFrame, min_year: int = config.MIN_YEAR) -> None:
             f"early_year={r['early_year']}")
 
 
-def enforce_quality(rows: DataFrame, min_year: int = config.MIN_YEAR) -> DataFrame:
-    """Make the plan itself fail on a row that breaks a load rule.
+def enforce_quality(rows: DataFrame, min_year: int = config.MIN_YEAR, applies: Column | None = None) -> DataFrame:
+    """Make the plan itself fail on a row that breaks a load rule; ``applies`` tells which rows are judged.
 
     The rules form a filter that passes good rows and raises an error on others, so the
     check costs no extra pass and holds whatever columns are read later, even for a count.
@@ -119,7 +119,8 @@ def enforce_quality(rows: DataFrame, min_year: int = config.MIN_YEAR) -> DataFra
     broken = (F.when(cc.isNull(), F.lit("null country code in cleaned batch"))
               .when(y.isNull(), F.lit("null year in cleaned batch"))
               .when(y < min_year, F.concat(F.lit("year before the minimum: "), y.cast("string"))))
-    return rows.where(F.when(broken.isNull(), True).otherwise(F.raise_error(broken).cast("boolean")))
+    passes = broken.isNull() if applies is None else broken.isNull() | ~applies
+    return rows.where(F.when(passes, True).otherwise(F.raise_error(broken).cast("boolean")))
 
 
 def clean_observations(records: DataFrame, min_year: int = config.MIN_YEAR) -> DataFrame:

@@ -387,7 +387,7 @@ def approx_heavy_economies(spark: SparkSession, base: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Rows extracted, duplicates removed, rows kept and failed requests of the landed batch."""
-    return audits.run_metrics(_responses(spark, base), clean_batch(spark, base))
+    return audits.run_metrics(etl.landed_rows(_responses(spark, base)))
 
 
 def empty_guard(spark: SparkSession, base: str) -> DataFrame:
