@@ -1,4 +1,4 @@
-"""Growth over the years: recessions of each economy, and what moves together with growth inside economies."""
+"""Growth over the years: recessions of each economy, and what moves together with growth or ahead of it inside economies."""
 
 from __future__ import annotations
 
@@ -30,6 +30,26 @@ def recession_spells(clean: DataFrame, indicator: str = config.GDP_GROWTH) -> Da
             .drop("spell"))
 
 
+def leading_indicators(clean: DataFrame, lags: int = 3, min_pairs: int = 5, growth: str = config.GDP_GROWTH) -> DataFrame:
+    """How well each indicator tells the growth of one to ``lags`` years later, as a mean correlation over economies.
+
+    Each economy is judged by its own ups and downs, so levels and units don't matter. It counts where it has
+    ``min_pairs`` pairs of years and both sides vary. Values travel to the years they may tell of, where they meet
+    growth in one window; the panel is read once.
+    """
+    is_growth = F.col("indicator_code") == growth
+    ahead = F.when(is_growth, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.lit(lags)))
+    told = clean.select("country_code", "indicator_code", "year", "value", F.explode(ahead).alias("lag"))
+    met = Window.partitionBy("country_code", F.col("year") + F.col("lag"))
+    pairs = told.withColumn("growth", F.max(F.when(is_growth, F.col("value"))).over(met)).where(~is_growth & F.col("growth").isNotNull())
+    fits = (pairs.groupBy("indicator_code", "lag", "country_code")
+            .agg(F.corr("value", "growth").alias("r"), F.count("*").alias("pairs"),
+                 *[(F.min(c) < F.max(c)).alias(f"{c}_varies") for c in ("value", "growth")])
+            .where((F.col("pairs") >= min_pairs) & F.col("value_varies") & F.col("growth_varies")))
+    return fits.groupBy("indicator_code", "lag").agg(
+        F.count("*").alias("economies"), F.avg("r").alias("mean_correlation"), (F.stddev_samp("r") / F.sqrt(F.count("*"))).alias("std_error"))
+
+
 def _solved(regressors: list[str]):
     """Turn sums of cross products into coefficients; one row in, one row per regressor out.
 

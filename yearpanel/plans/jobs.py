@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearpanel.operators import analytics, approx, audits, clean, cycles, history, pages, reports, series, storage
+from yearpanel.operators import alerts, analytics, approx, audits, clean, cycles, history, pages, peers, reports, series, storage
 from yearpanel.plans import backfill, etl, repair
 from yearpanel.plans.store import TableStore, attach_panel
 from yearpanel.plans.store import create_tables as ensure_tables
@@ -356,6 +356,16 @@ def recession_spells(spark: SparkSession, base: str) -> DataFrame:
     return cycles.recession_spells(clean_batch(spark, base))
 
 
+def leading_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """How well each indicator tells GDP growth one, two or three years ahead."""
+    return cycles.leading_indicators(peers.single_economies(clean_batch(spark, base), _economies(spark, base)))
+
+
+def peer_economies(spark: SparkSession, base: str) -> DataFrame:
+    """The five economies most like each one, by the latest values of the default indicators."""
+    return peers.peer_economies(latest_snapshot_wide(spark, base), _economies(spark, base))
+
+
 def catalog_freshness(spark: SparkSession, base: str) -> DataFrame:
     """Catalogued indicators revised at the source after their newest fetch."""
     return reports.catalog_freshness(_catalog(spark, base), _responses(spark, base))
@@ -415,6 +425,11 @@ def observation_history(spark: SparkSession, base: str) -> DataFrame:
     return history.observation_history(_records(spark, base))
 
 
+def quality_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's failed pages, null values and missing series against the runs before it."""
+    return alerts.quality_alerts(_responses(spark, base))
+
+
 def name_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Economies with more than one spelling of their name."""
     return audits.name_drift_report(_records(spark, base), _stored(spark, base))
