@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from yearpanel import config, schemas
 from yearpanel.operators import cycles, history, pages
+from yearpanel.plans import archive
+from yearpanel.plans.store import TableStore
+from yearpanel.session import new_work_dir
 
 T0 = dt.datetime(2025, 1, 1)
 CODES = ("AAA", "BBB")
@@ -154,3 +157,40 @@ def test_drivers_without_a_unique_fit_are_null(spark):
         assert {r.observations for r in got.values()} == {len(broken)}
     few = _drivers(spark, dict(list(_panel(years=5, economies=1).items())))
     assert few["exports"].std_error is None and few["exports"].coefficient is not None
+
+
+def test_pruned_pages_leave_the_history_as_it_was(spark, landed):
+    store = TableStore(spark, f"{new_work_dir(spark, 'prune-test')}/store")
+    store.publish({"api_responses": store.stage("api_responses", landed)})
+
+    def versions(responses):
+        return sorted(map(tuple, history.observation_history(pages.records_for_first_arrival(responses)).collect()), key=str)
+
+    def raw(*tables):
+        return sorted((tuple(r) for t in tables for r in t.select(*pages.PAGE_COLUMNS).collect()), key=str)
+
+    whole = versions(landed)
+    news = {r.response_id: r for r in archive.prune_landed_pages(store).collect()}
+    assert sum(r.new_versions for r in news.values()) == len(whole)
+    kept, archived = store.read("api_responses"), store.read_all("archived_responses")
+    assert versions(kept) == whole
+    assert raw(kept, archived) == raw(landed.dropDuplicates(["response_id"]))
+    assert {r.response_id for r in kept.collect()} == {i for i, r in news.items() if r.kept} != set(news)
+
+    commits = store.last_commit_no()
+    assert all(r.kept for r in archive.prune_landed_pages(store).collect()) and store.last_commit_no() == commits
+    # a failed page that lands later joins those archived before
+    store.publish({"api_responses": store.stage("api_responses", kept.unionByName(landed.where("response_id = 9999").withColumn("response_id", F.lit(10000).cast("long"))))})
+    archive.prune_landed_pages(store)
+    assert store.read_all("archived_responses").count() == archived.count() + 1
+    assert raw(store.read("api_responses")) == raw(kept)
+
+
+def test_pages_that_disagree_at_one_moment_both_stay(spark):
+    def page(no, day, value):
+        record = {"indicator": {"id": "X.Y", "value": "x"}, "country": {"id": "AA", "value": "A"}, "date": "2000", "value": value}
+        return no, 1, 1, "AAA", "X.Y", 2000, 2000, 50, 1, "u", T0 + dt.timedelta(days=day), T0, 200, json.dumps([{"pages": 1}, [record]]), None
+
+    rows = [page(1, 0, 1.0), page(2, 1, 1.0), page(3, 2, 1.0), page(4, 2, 5.0), page(5, 3, 5.0)]
+    news = history.page_news(spark.createDataFrame(rows, schemas.API_RESPONSES)).collect()
+    assert sorted(map(tuple, news)) == [(1, 1, True), (2, 0, False), (3, 0, True), (4, 0, True), (5, 1, True)]

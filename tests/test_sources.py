@@ -88,3 +88,16 @@ def test_quarantine_has_the_columns_of_ingested_pages(spark):
     failed = sorted(tuple(r) for r in ingested.collect() if r.outcome in pages.FAILED_OUTCOMES)
     assert {*ingested.columns, "error"} <= set(kept.columns) and failed
     assert sorted(tuple(r) for r in kept.select(*ingested.columns).collect()) == failed
+
+
+def test_only_unbroken_gaps_of_configured_series_are_asked_for(spark):
+    from yearpanel.plans.daily import missing_ranges
+
+    held = {("AAA", "X.Y"): [2001, 2002, 2005, 1990], ("BBB", "X.Y"): list(range(2000, 2007)), ("CCC", "X.Y"): [2003]}
+    facts = spark.createDataFrame([(*k, y) for k, years in held.items() for y in years], "country_code string, indicator_code string, year int")
+    economies = spark.createDataFrame([("AAA",), ("BBB",)], "economy_code string")
+    indicators = spark.createDataFrame([("X.Y",), ("X.Z",)], "indicator_code string")
+    rows = missing_ranges(facts, economies, indicators, 2000, 2006).collect()
+    assert {tuple(r)[1:] for r in rows} == {("AAA", "X.Y", 2000, 2000), ("AAA", "X.Y", 2003, 2004), ("AAA", "X.Y", 2006, 2006),
+                                            ("AAA", "X.Z", 2000, 2006), ("BBB", "X.Z", 2000, 2006)}
+    assert len({r.request_no for r in rows}) == len(rows) == 5

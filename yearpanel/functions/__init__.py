@@ -3,6 +3,7 @@
 from yearpanel.functions.columns import (
     broadcast_if_small,
     continent_of,
+    correlation,
     decade_of,
     period_of,
     round_half_even_2,

@@ -79,6 +79,11 @@ def to_stored_long(value: str | Column) -> Column:
     return F.round(_c(value), 0).cast("long")
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation as an aggregate; null if a side is constant, where ``corr`` fails under ANSI rules."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 

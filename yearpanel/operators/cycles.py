@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel import config
+from yearpanel.functions import correlation
 
 #: What GDP growth is explained by, and the indicators behind the names.
 GROWTH_DRIVERS = {"inflation": "FP.CPI.TOTL.ZG", "unemployment": "SL.UEM.TOTL.ZS", "exports": config.EXPORTS, "imports": config.IMPORTS}
@@ -43,7 +44,7 @@ def leading_indicators(clean: DataFrame, lags: int = 3, min_pairs: int = 5, grow
     met = Window.partitionBy("country_code", F.col("year") + F.col("lag"))
     pairs = told.withColumn("growth", F.max(F.when(is_growth, F.col("value"))).over(met)).where(~is_growth & F.col("growth").isNotNull())
     fits = (pairs.groupBy("indicator_code", "lag", "country_code")
-            .agg(F.corr("value", "growth").alias("r"), F.count("*").alias("pairs"),
+            .agg(correlation("value", "growth").alias("r"), F.count("*").alias("pairs"),
                  *[(F.min(c) < F.max(c)).alias(f"{c}_varies") for c in ("value", "growth")])
             .where((F.col("pairs") >= min_pairs) & F.col("value_varies") & F.col("growth_varies")))
     return fits.groupBy("indicator_code", "lag").agg(

@@ -78,6 +78,29 @@ def observation_history(records: DataFrame) -> DataFrame:
                           F.lead("extracted_at").over(in_time).alias("valid_to"))
 
 
+def page_news(responses: DataFrame) -> DataFrame:
+    """Per page, how many versions of ``observation_history`` it started, and whether that history needs it (``kept``).
+
+    A page that started none is needed only where another page brought the same observation at the same
+    moment, since the order of the two then decides. All else can go without changing any version.
+    """
+    arrival = Window.partitionBy(*FACT_KEY).orderBy("extracted_at", "response_id", "pos")
+    here = F.struct("extracted_at", "response_id")
+    beside = [F.lag(here).over(arrival), F.lead(here).over(arrival)]
+    contested = [F.coalesce((o["extracted_at"] == F.col("extracted_at")) & (o["response_id"] != F.col("response_id")), F.lit(False)) for o in beside]
+    last_fetch = beside[0]["extracted_at"]
+    records = pages.records_for_first_arrival(responses).select(
+        "response_id", *FACT_KEY, "extracted_at", "pos", "value", (contested[0] | contested[1]).alias("contested"),
+        (last_fetch.isNull() | (last_fetch < F.col("extracted_at"))).alias("new_fetch"))
+    before = F.last(F.when(F.col("new_fetch"), F.struct("value")), ignorenulls=True).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    news = (records.withColumn("before", before)
+            .withColumn("starts", F.col("new_fetch") & (F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value"))))
+            .groupBy("response_id").agg(F.count_if("starts").alias("new_versions"), F.bool_or("contested").alias("contested")))
+    return (responses.select("response_id").distinct().join(news, "response_id", "left")
+            .select("response_id", F.coalesce("new_versions", F.lit(0)).alias("new_versions"),
+                    F.coalesce((F.col("new_versions") > 0) | F.col("contested"), F.lit(False)).alias("kept")))
+
+
 def known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
     """The panel as it was known at ``moment``: one row per observation fetched by then, null values included."""
     at = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel import config
-from yearpanel.functions import broadcast_if_small
+from yearpanel.functions import broadcast_if_small, correlation
 
 K = list(config.SERIES_KEY)
 
@@ -194,7 +194,7 @@ def indicator_correlation(clean: DataFrame, a: str = config.GDP_GROWTH, b: str =
     pairs = (clean.where(ic.isin(a, b)).groupBy("country_code", "year")
              .agg(F.max(F.when(ic == a, v)).alias("a"), F.max(F.when(ic == b, v)).alias("b"))
              .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    out = pairs.groupBy("country_code").agg(F.count("*").alias("years"), F.corr("a", "b").alias("correlation"),
+    out = pairs.groupBy("country_code").agg(F.count("*").alias("years"), correlation("a", "b").alias("correlation"),
                                             F.stddev_pop("a").alias("_sa"), F.stddev_pop("b").alias("_sb"))
     return (out.where((F.col("years") >= min_years) & (F.col("_sa") > 0) & (F.col("_sb") > 0))
             .select("country_code", "years", "correlation"))

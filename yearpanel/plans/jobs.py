@@ -9,9 +9,10 @@ session's checkpoint folder and return what readers see afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearpanel.operators import alerts, analytics, approx, audits, clean, cycles, history, pages, peers, reports, series, storage
-from yearpanel.plans import backfill, etl, repair
+from yearpanel.plans import archive, backfill, etl, profiles, repair
 from yearpanel.plans.store import TableStore, attach_panel
 from yearpanel.plans.store import create_tables as ensure_tables
 from yearpanel.session import new_work_dir
@@ -559,6 +560,20 @@ def facts_csv_export(spark: SparkSession, base: str) -> DataFrame:
     return csv_files.read_facts(spark, folder)
 
 
+def dashboard_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Every series of every economy as read back from the published JSON documents, one per economy."""
+    store = TableStore(spark, f"{new_work_dir(spark, 'profiles')}/store")
+    profiles.publish_profiles(store, peers.economy_profiles(clean_batch(spark, base), _economies(spark, base)))
+    published = profiles.read_profiles(store)
+    return published.select("*", F.inline("indicators")).drop("indicators")
+
+
+def prune_landed_pages(spark: SparkSession, base: str) -> DataFrame:
+    """What each landed page added to the history, after pages that added nothing were archived."""
+    store = attach_panel(spark, f"{new_work_dir(spark, 'prune')}/store", base, ["api_responses"])
+    return archive.prune_landed_pages(store)
+
+
 def staged_load(spark: SparkSession, base: str) -> DataFrame:
     """The fact table readers see after a validated, atomically published load."""
     store, work = _store(spark, base, "staged-load")

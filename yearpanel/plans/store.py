@@ -109,6 +109,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of every published version of ``name`` together, for a table that each commit adds to."""
+        paths = [r["path"] for r in self._rows() if r["table_name"] == name]
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths) if paths else self.spark.createDataFrame([], self.schemas[name])
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, unpublished version of ``name`` and return its path."""
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"

@@ -71,10 +71,19 @@ CLEAN = _struct(
     ("continent", S),
 )
 
+# One economy as published for charts, with its series.
+ECONOMY_PROFILES = _struct(
+    ("economy_code", S), ("economy_name", S), ("region_name", S), ("income_group", S), ("capital_name", S),
+    ("indicators", T.ArrayType(_struct(
+        ("indicator_code", S), ("indicator_name", S), ("years", T.ArrayType(I)), ("year_values", T.ArrayType(D)),
+        ("latest_year", I), ("latest_value", D), ("world_rank", L), ("ranked_economies", L)))),
+)
+
 TABLES: dict[str, T.StructType] = {
     "economies": ECONOMIES,
     "indicator_catalog": INDICATOR_CATALOG,
     "api_responses": API_RESPONSES,
+    "archived_responses": API_RESPONSES,
     "stored_indicators": STORED_INDICATORS,
     "stored_latest": STORED_LATEST,
     "stored_yoy": STORED_YOY,
