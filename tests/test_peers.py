@@ -7,7 +7,7 @@ import math
 import pytest
 
 from yearpanel import schemas
-from yearpanel.operators import alerts, cycles, peers
+from yearpanel.operators import alerts, cycles, peers, reports
 from yearpanel.plans import profiles
 from yearpanel.plans.store import TableStore
 from yearpanel.session import new_work_dir
@@ -87,3 +87,10 @@ def test_a_run_is_alerted_against_earlier_runs_only(spark):
     assert all_runs[8, "null_values"].value is None and all_runs[5, "null_values"].upper_limit is None
     earlier = found(rows[::-1][1:])
     assert earlier == {k: a for k, a in all_runs.items() if k[0] < 8}
+
+
+def test_an_indicator_that_never_changes_has_no_correlation(spark):
+    rows = [(c, i, 2000 + n, v) for c, flat in (("AAA", True), ("BBB", False)) for n in range(4)
+            for i, v in (("NY.GDP.MKTP.KD.ZG", 3.0 if flat else float(n)), ("FP.CPI.TOTL.ZG", -2.0 * n))]
+    clean = spark.createDataFrame(rows, "country_code string, indicator_code string, year int, value double")
+    assert [(r.country_code, r.years, round(r.correlation, 12)) for r in reports.indicator_correlation(clean).collect()] == [("BBB", 4, -1.0)]
