@@ -174,13 +174,16 @@ def fetch_with_retries(pages: DataFrame, work_dir: str, transport: Transport = u
     """Complete a landed fetch in rounds until no page is missing or the limit is hit.
 
     Each round asks for the pages that failed and for those that a good page announces but that were
-    never asked for, such as the later pages of a first page that has just succeeded. Its answers land
-    in ``work_dir``, so they are fetched once. Returns one row for each (run, request, page) in the
-    landing schema: the newest good answer, or the newest failure if there is none.
+    never asked for, such as the later pages of a first page that has just succeeded. The list of these
+    pages and their answers are written to ``work_dir``, so they are looked for and fetched once. Returns
+    one row for each (run, request, page) in the landing schema: the newest good answer, or the newest
+    failure if there is none.
     """
     landed = pages.select(*schemas.API_RESPONSES.fieldNames())
     for number in range(1, max_rounds + 1):
-        missing = missing_pages(landed)
+        asked = f"{work_dir.rstrip('/')}/asked-{number}"
+        missing_pages(landed).write.parquet(asked)
+        missing = pages.sparkSession.read.parquet(asked)
         if missing.isEmpty():
             break
         next_id = landed.agg(F.coalesce(F.max("response_id"), F.lit(0)) + 1).first()[0]
