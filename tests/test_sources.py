@@ -4,6 +4,8 @@ import json
 import os
 import tempfile
 
+import pandas as pd
+
 from tests.conftest import data_dir
 from yearpanel.operators import pages
 from yearpanel.plans.etl import EtlRun
@@ -101,3 +103,17 @@ def test_only_unbroken_gaps_of_configured_series_are_asked_for(spark):
     assert {tuple(r)[1:] for r in rows} == {("AAA", "X.Y", 2000, 2000), ("AAA", "X.Y", 2003, 2004), ("AAA", "X.Y", 2006, 2006),
                                             ("AAA", "X.Z", 2000, 2006), ("BBB", "X.Z", 2000, 2006)}
     assert len({r.request_no for r in rows}) == len(rows) == 5
+
+
+def test_answers_are_passed_on_in_blocks_of_bounded_size():
+    """One block per request would cost more than the fetch; one per task would grow with it."""
+    def blocks(requests, chars):
+        # made-up requests and answers
+        asked = pd.DataFrame([(1, i, 1, "AAA", "X.Y", 2020, 2022, 2, f"{BASE}?a={i}&page=1") for i in range(requests)], columns=rest.ASKED)
+        fetch = rest.make_fetcher(lambda url, timeout: (200, "x" * chars), timeout=1, pause=0, follow=True)
+        found = list(fetch(iter([asked[: requests // 2], asked[requests // 2 :]])))
+        assert [n for b in found for n in b.request_no] == list(range(requests))
+        return [len(b) for b in found]
+
+    assert blocks(2500, 10) == [1000, 1000, 500]
+    assert blocks(5, 5_000_000) == [2, 2, 1]

@@ -38,6 +38,9 @@ PAGE_KEY = ["run_id", "request_no", "page"]
 #: What must be known of a page to ask for it.
 ASKED = [*PAGE_KEY, "country_code", "indicator_code", "start_year", "end_year", "per_page", "request_url"]
 
+#: A task passes its answers on when it holds so many, or so many characters of them.
+BLOCK_ANSWERS, BLOCK_CHARS = 1000, 8_000_000
+
 # A transport takes (url, timeout seconds) and returns (http status, body text);
 # it raises on a network failure or timeout.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -82,13 +85,17 @@ def _fetch_one(transport: Transport, url: str, timeout: float) -> tuple[int | No
 def make_fetcher(transport: Transport, timeout: float, pause: float, follow: bool):
     """The per-partition function of ``mapInPandas`` for a table of pages to ask for.
 
-    With ``follow``, a page's answer that announces more pages has them fetched too. Each request's
-    answers are passed on as soon as it is done, so a task holds those of one request only.
+    With ``follow``, a page's answer that announces more pages has them fetched too. Answers are
+    passed on in blocks of bounded size, so a task never holds more than one block.
     """
+    def block(answers: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(answers, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out, size = [], 0
         for asked in batches:
             for r in asked.itertuples(index=False):
-                out, page, last = [], r.page, r.page
+                page = last = r.page
                 while page <= last:
                     url = r.request_url if page == r.page else numbered_url(r.request_url, page)
                     fetched = dt.datetime.now(dt.timezone.utc)
@@ -97,11 +104,16 @@ def make_fetcher(transport: Transport, timeout: float, pause: float, follow: boo
                     pages = announced_pages(body) if err is None else None
                     out.append((r.run_id, r.request_no, r.country_code, r.indicator_code, r.start_year, r.end_year,
                                 r.per_page, page, url, fetched, landed, status, body, err, pages))
+                    size += len(body or "")
+                    if len(out) == BLOCK_ANSWERS or size >= BLOCK_CHARS:
+                        yield block(out)
+                        out, size = [], 0
                     time.sleep(pause)
                     if follow and pages:
                         last = pages
                     page += 1
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+        if out:
+            yield block(out)
 
     return fetch
 
