@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from yearpanel.operators import pages
@@ -117,3 +118,13 @@ def test_answers_are_passed_on_in_blocks_of_bounded_size():
 
     assert blocks(2500, 10) == [1000, 1000, 500]
     assert blocks(5, 5_000_000) == [2, 2, 1]
+
+
+def test_a_task_asks_for_neighbouring_addresses(spark):
+    req = spark.createDataFrame([(i, "AAA", f"X.{i:03}", 2020, 2022) for i in range(200)],
+                                "request_no int, country_code string, indicator_code string, start_year int, end_year int")
+    got = rest.api_fetch(req, BASE, transport=lambda url, timeout: (200, "[]"), rate_per_second=100_000, parallelism=4)
+    tasks = got.groupBy(F.spark_partition_id()).agg(F.min("request_url").alias("first"), F.max("request_url").alias("last"), F.count("*").alias("n"))
+    found = tasks.orderBy("first").collect()
+    assert len(found) == 4 and sum(t.n for t in found) == 200
+    assert all(a.last < b.first for a, b in zip(found, found[1:]))

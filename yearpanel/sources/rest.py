@@ -125,12 +125,17 @@ def numbered_url(url: str, page: int) -> str:
 
 def _ask(pages: DataFrame, transport: Transport, timeout: float, rate_per_second: float, parallelism: int,
          follow: bool) -> DataFrame:
-    """Fetch a table of pages with ``parallelism`` tasks that share the rate budget."""
+    """Fetch a table of pages with ``parallelism`` tasks that share the rate budget.
+
+    Each task asks for neighbouring addresses in their order, so that a source which keeps a series
+    together, or caches it, reads it once.
+    """
     if rate_per_second <= 0:
         raise ValueError("rate_per_second must be above zero")
     ship_by_value(sys.modules[__name__])
     fetcher = make_fetcher(transport, timeout, parallelism / rate_per_second, follow)
-    return pages.select(*ASKED).repartition(parallelism, "run_id", "request_no", "page").mapInPandas(fetcher, PAGE_SCHEMA)
+    in_order = pages.select(*ASKED).repartitionByRange(parallelism, "request_url", *PAGE_KEY).sortWithinPartitions("request_url", *PAGE_KEY)
+    return in_order.mapInPandas(fetcher, PAGE_SCHEMA)
 
 
 def api_fetch(requests: DataFrame, base_url: str, transport: Transport = urllib_transport, run_id: int = 0, per_page: int = 500,
