@@ -237,7 +237,7 @@ def test_first_owners_are_the_smallest_ids():
 
 
 def test_repeated_strings_are_cut_as_by_brute_force(spark, docs, none):
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).cache()  # which of two rows stays is decided once
     texts = sorted((r.doc_id, (r.text or "").encode()) for r in named.collect())
     first, want = {}, []
     for i, data in texts:
