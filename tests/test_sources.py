@@ -1,5 +1,6 @@
 """The REST fetch with paging, failures and retries, against a made-up source."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -8,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from yearpanel import schemas
 from yearpanel.operators import pages
 from yearpanel.plans.etl import EtlRun
 from yearpanel.plans.store import TableStore
@@ -61,6 +63,30 @@ def test_each_page_comes_back_once_whatever_failed_first(spark):
     assert rest.failed_pages(whole).count() == 0 and whole.select("response_id").distinct().count() == 4
     assert sorted((r.country_code, r.year) for r in pages.record_flatten(whole).collect()) == [
         (c, y) for c in ("AAA", "BBB") for y in (2020, 2021, 2022)]
+    # the second round parses only the two answers of the first, not all that landed
+    assert [spark.read.parquet(f"{work}/rounds/known-{n}").count() for n in (1, 2)] == [5, 2]
+
+
+def test_pages_to_ask_for(spark):
+    """Failed pages keep their own address; pages only announced get that of their request. The answers are made up."""
+    day, columns = dt.datetime(2026, 5, 1), schemas.API_RESPONSES
+    answers = [(1, 1, 500, "busy"), (1, 2, 200, '[{"pages": 4}, [{}]]'), (2, 1, 503, "busy"), (2, 1, 200, '[{"pages": 1}, null]'),
+               (3, 2, 200, '[{"pages": 1}, null]'), (4, 1, None, None), (5, 1, 200, '[{"pages": 2}, [{}]]'), (5, 2, 200, "cut off")]
+    landed = spark.createDataFrame([(i, 7, n, "AAA", f"X.{n}", 2020, 2022, 2, page, f"{BASE}?n={n}&page={page}", day, day, status, body, None)
+                                    for i, (n, page, status, body) in enumerate(answers)], columns)
+    found = sorted((r.request_no, r.page, r.indicator_code, r.request_url) for r in rest.missing_pages(landed).collect())
+    assert found == [(n, page, f"X.{n}", f"{BASE}?n={n}&page={page}") for n, page in ((1, 1), (1, 3), (1, 4), (4, 1), (5, 2))]
+
+
+def test_short_pauses_add_up(monkeypatch):
+    """A system takes much longer over a wait of some microseconds than asked, so that such waits would take most of a fetch."""
+    waits = []
+    monkeypatch.setattr(rest.time, "sleep", waits.append)
+    asked = pd.DataFrame([(1, i, 1, "AAA", "X.Y", 2020, 2022, 2, f"{BASE}?a={i}&page=1") for i in range(1000)], columns=rest.ASKED)
+    for pause, n in ((0.00025, 250), (0.5, 1000)):
+        waits.clear()
+        list(rest.make_fetcher(lambda url, timeout: (200, "[]"), timeout=1, pause=pause, follow=False)(iter([asked])))
+        assert len(waits) == n and sum(waits) == 1000 * pause
 
 
 def test_fetched_pages_load_into_new_tables(spark):

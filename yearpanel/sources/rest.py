@@ -41,6 +41,9 @@ ASKED = [*PAGE_KEY, "country_code", "indicator_code", "start_year", "end_year",
 #: A task passes its answers on when it holds so many, or so many characters of them.
 BLOCK_ANSWERS, BLOCK_CHARS = 1000, 8_000_000
 
+#: The shortest wait in seconds; a system takes far longer over a shorter one than asked. Shorter pauses add up to it.
+LEAST_WAIT = 0.001
+
 # A transport takes (url, timeout seconds) and returns (http status, body text);
 # it raises on a network failure or timeout.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -92,7 +95,7 @@ def make_fetcher(transport: Transport, timeout: float, pause: float, follow: boo
         return pd.DataFrame(answers, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, size = [], 0
+        out, size, owed = [], 0, 0.0
         for asked in batches:
             for r in asked.itertuples(index=False):
                 page = last = r.page
@@ -108,7 +111,10 @@ def make_fetcher(transport: Transport, timeout: float, pause: float, follow: boo
                     if len(out) == BLOCK_ANSWERS or size >= BLOCK_CHARS:
                         yield block(out)
                         out, size = [], 0
-                    time.sleep(pause)
+                    owed += pause
+                    if owed >= LEAST_WAIT:
+                        time.sleep(owed)
+                        owed = 0.0
                     if follow and pages:
                         last = pages
                     page += 1
@@ -172,18 +178,29 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return _good(pages).where(~F.col("good")).drop("good", "announced")
 
 
+def _known(pages: DataFrame) -> DataFrame:
+    """What each page's answer tells about the pages to ask for, without its body."""
+    return _good(pages).select(*ASKED, "good", "announced")
+
+
 def missing_pages(pages: DataFrame) -> DataFrame:
     """Pages to ask for: those that only failed, and those that a good page announces but nobody asked for."""
-    known = _good(pages).select(*ASKED, "good", "announced")
-    others = [c for c in ASKED if c not in PAGE_KEY]
-    failed = (known.groupBy(*PAGE_KEY).agg(F.bool_or("good").alias("good"), F.min(F.struct(*others)).alias("request"))
-              .where(~F.col("good")).select(*PAGE_KEY, "request.*"))
-    requests = (known.groupBy("run_id", "request_no").agg(F.max(F.when(F.col("good"), F.col("announced"))).alias("last"),
-                                                         F.min(F.struct(*others)).alias("request")).where("last > 1"))
-    url = F.concat(F.regexp_replace("request_url", "[?&]page=[0-9]+", ""), F.lit("&page="), "page")
-    unasked = (requests.select("run_id", "request_no", F.explode(F.sequence(F.lit(1), "last")).alias("page"), "request.*")
-               .withColumn("request_url", url).join(known.select(*PAGE_KEY), PAGE_KEY, "left_anti"))
-    return failed.select(*ASKED).unionByName(unasked.select(*ASKED))
+    return _missing(_known(pages))
+
+
+def _missing(known: DataFrame) -> DataFrame:
+    """``missing_pages`` from ``_known``, which is read once: the pages of a request are brought together."""
+    others = F.struct(*[c for c in ASKED if c not in PAGE_KEY])
+    by_page = known.groupBy(*PAGE_KEY).agg(F.bool_or("good").alias("good"), F.max(F.when(F.col("good"), F.col("announced"))).alias("announced"),
+                                           F.min(others).alias("request"))
+    requests = by_page.groupBy("run_id", "request_no").agg(
+        F.max("announced").alias("last"), F.min("request").alias("request"), F.collect_list("page").alias("asked"),
+        F.collect_list(F.when(~F.col("good"), F.struct("page", "request"))).alias("failed"))
+    url = F.concat(F.regexp_replace("request.request_url", "[?&]page=[0-9]+", ""), F.lit("&page="))
+    unasked = F.when(F.col("last") > 1, F.transform(F.array_except(F.sequence(F.lit(1), "last"), "asked"), lambda page: F.struct(
+        page.alias("page"), F.col("request").withField("request_url", F.concat(url, page)).alias("request"))))
+    return (requests.select("run_id", "request_no", F.explode(F.concat("failed", F.coalesce(unasked, F.array()))).alias("m"))
+            .select("run_id", "request_no", "m.page", "m.request.*").select(*ASKED))
 
 
 def fetch_with_retries(pages: DataFrame, work_dir: str, transport: Transport = urllib_transport, max_rounds: int = 3,
@@ -192,19 +209,24 @@ def fetch_with_retries(pages: DataFrame, work_dir: str, transport: Transport = u
 
     Each round asks for the pages that failed and for those that a good page announces but that were
     never asked for, such as the later pages of a first page that has just succeeded. The list of these
-    pages and their answers are written to ``work_dir``, so they are looked for and fetched once. Returns
+    pages and their answers are written to ``work_dir``, so they are looked for and fetched once; so is what
+    each answer tells about them, so a round parses only the answers of the round before. Returns
     one row for each (run, request, page) in the landing schema: the newest good answer, or the newest
     failure if there is none.
     """
-    landed = pages.select(*schemas.API_RESPONSES.fieldNames())
+    landed = newest_answers = pages.select(*schemas.API_RESPONSES.fieldNames())
+    known = []
     for number in range(1, max_rounds + 1):
+        known.append(f"{work_dir.rstrip('/')}/known-{number}")
+        _known(newest_answers).write.parquet(known[-1])
         asked = f"{work_dir.rstrip('/')}/asked-{number}"
-        missing_pages(landed).write.parquet(asked)
+        _missing(pages.sparkSession.read.parquet(*known)).write.parquet(asked)
         missing = pages.sparkSession.read.parquet(asked)
         if missing.isEmpty():
             break
         next_id = landed.agg(F.coalesce(F.max("response_id"), F.lit(0)) + 1).first()[0]
         answers = _ask(missing, transport, timeout, rate_per_second, parallelism, follow=False)
-        landed = landed.unionByName(land(answers, f"{work_dir.rstrip('/')}/round-{number}", next_id))
+        newest_answers = land(answers, f"{work_dir.rstrip('/')}/round-{number}", next_id)
+        landed = landed.unionByName(newest_answers)
     newest = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("good"), F.desc("fetched_at"), "response_id")
     return _good(landed).withColumn("_n", F.row_number().over(newest)).where("_n = 1").select(*landed.columns)

@@ -36,6 +36,7 @@ from yearpanel.functions import continent_of, decade_of, period_of, round_half_e
 from yearpanel.operators import analytics, audits, pages
 from yearpanel.plans.store import TableStore
 from yearpanel.plans.upsert import resolve_new_ids, upsert_with_ids
+from yearpanel.session import written_copy
 
 K = list(config.SERIES_KEY)
 FACT_KEY = list(config.FACT_KEY)
@@ -237,15 +238,15 @@ def refresh_batch(store: TableStore, batch: DataFrame, processed_at: dt.datetime
 
     touched = rows.select(*K).distinct()
     tf = facts.join(touched, K, "left_semi")
-    # latest rows of touched series, recomputed from the fact table
-    fresh_latest = analytics.latest_row(tf).select(*K, F.col("year").alias("latest_year"),
-                                                   F.col("value").alias("latest_value"))
+    # latest rows of touched series, recomputed from the fact table; written once, since an upsert reads its batch several times
+    fresh_latest = written_copy(analytics.latest_row(tf).select(*K, F.col("year").alias("latest_year"),
+                                                                F.col("value").alias("latest_value")), "fresh-latest")
     latest = upsert_with_ids(store.read("stored_latest"), fresh_latest, K, ["latest_year", "latest_value"],
                              columns=schemas.STORED_LATEST.fieldNames(), run_ts=processed_at,
                              changed_ts_col="updated_at")
     # yoy rows of touched series: replaced by the changes the facts now define
     yoy_old = store.read("stored_yoy")
-    fresh = audits.storable_changes(tf)
+    fresh = written_copy(audits.storable_changes(tf), "fresh-changes")
     yoy_new_keys = fresh.select(*FACT_KEY).join(yoy_old.select(*FACT_KEY), FACT_KEY, "left_anti")
     yoy_ids = resolve_new_ids(yoy_new_keys, yoy_old.select("id"), FACT_KEY)
     kept = yoy_old.join(touched, K, "left_anti")
